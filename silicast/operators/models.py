@@ -148,7 +148,7 @@ def fit_boosted(train: DataFrame, val: DataFrame | None, names: list[str], setti
     best = settings.max_iter
     curve = []
     if val is not None:
-        va = pre.assemble(_label(val, label, anchor), ["_label"])
+        va = pre.assemble(_label(val, label, anchor), keep)
         if va.limit(1).count() > 0:
             curve = list(model.evaluateEachIteration(va, "absolute"))
             best = 1 + min(range(len(curve)), key=lambda i: (curve[i], i))
@@ -169,7 +169,7 @@ def fit_linear(train: DataFrame, names: list[str], kind: str = "ridge", alpha: f
     population std and the row count."""
     med = train_medians(train, names)
     imputed = train.select(*[F.coalesce(F.col(c).cast("double"), F.lit(med[c])).alias(c) for c in names],
-                           F.col(label), *([F.col(anchor)] if anchor else []))
+                           F.col(label), *([F.col(anchor)] if anchor and anchor not in names else []))
     mean, std = train_moments(imputed, names)
     pre = Preprocess(names, med, mean, std)
     tr = pre.assemble(_label(train, label, anchor), ["_label"]).persist()
