@@ -160,15 +160,16 @@ def _div(num: Column, den: Column) -> Column:
 
 
 def add_features(df: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, keys: list[str] | None = None,
-                 time_name: str = "hour") -> DataFrame:
-    """All 309 features as columns, in one select after the EWM join.
+                 time_name: str = "hour", core_only: bool = False) -> DataFrame:
+    """All 309 features as columns (or the 188 core ones), in one select after
+    the EWM join.
 
     ``df`` holds ``keys``, ``slot``, ``time_name``, the process statistics and the
     target (any may be NULL).  Rows are kept as they are; callers filter."""
     keys = list(keys or spec.keys)
     y = spec.target
     hist = spec.history_columns
-    base = add_ewm(df, spec, keys)
+    base = df if core_only else add_ewm(df, spec, keys)
     lag = {(c, k): clock_lag(c, k, keys) for c in hist for k in sorted(set(spec.sensor_lags) | {1, 3})}
     ylag = {k: clock_lag(y, k, keys) for k in sorted(set(spec.target_lags) | {1, 2})}
     cols: dict[str, Column] = {}
@@ -185,6 +186,10 @@ def add_features(df: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, keys: list[str]
     angle = F.lit(2 * math.pi) * F.hour(time_name) / F.lit(24.0)
     cols["hour_sin"] = F.sin(angle)
     cols["hour_cos"] = F.cos(angle)
+    if core_only:
+        names = feature_names(spec, "core")
+        carried = [c for c in base.columns if c not in set(cols)]
+        return base.select(*carried, *[cols[n].cast("double").alias(n) for n in names])
     for c in hist:
         for h in spec.ewm_halflives:
             cols[f"{c}__ewm{h}h"] = F.col(f"{c}__ewm{h}h")
