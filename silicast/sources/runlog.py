@@ -20,7 +20,7 @@ LOG_COLUMNS = ["job", "line_id", "model", "subset", "metric", "value", "params"]
 
 
 def log_path(spark: SparkSession) -> str:
-    return f"{store.shared_dir(spark)}/silicast-store/run_log"
+    return f"{store.shared_dir(spark)}/{store.namespace(spark)}/run_log"
 
 
 def log_metrics(spark: SparkSession, job: str, metrics: DataFrame, model_col: str = "model",

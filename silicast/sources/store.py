@@ -67,8 +67,14 @@ def path_exists(spark: SparkSession, p: str) -> bool:
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
 
+def namespace(spark: SparkSession) -> str:
+    """Folder of the store inside the shared folder; ``spark.silicast.store``
+    lets separate runs (for example timed runs) keep separate stores."""
+    return spark.conf.get("spark.silicast.store", "silicast-store")
+
+
 def table_path(spark: SparkSession, name: str, key: str) -> str:
-    return f"{shared_dir(spark)}/silicast-store/{name}/{key}"
+    return f"{shared_dir(spark)}/{namespace(spark)}/{name}/{key}"
 
 
 def stored(spark: SparkSession, name: str, key: str, build: Callable[[], DataFrame],
