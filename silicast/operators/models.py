@@ -7,8 +7,8 @@
   ``label - anchor`` and whose model adds the anchor back, so scoring never
   needs the label.  A base model predicting zero reproduces persistence.
 * Boosted trees stop early on the validation mean absolute error: the curve
-  comes from ``evaluateEachIteration`` and the model is refitted with the best
-  number of rounds (rounds are seeded, so the refit is the prefix).
+  comes from ``evaluateEachIteration`` and the model scores with the prefix of
+  its trees up to the best round, so one fit serves (no refit).
 * One model is fitted across all series; scores are computed per series.
 """
 
@@ -94,10 +94,17 @@ class FittedModel:
     def names(self) -> list[str]:
         return self.pre.names
 
+    @property
+    def rounds(self) -> int | None:
+        """Trees of a boosted model that score (the early-stopping round)."""
+        r = self.info.get("rounds")
+        return int(r) if r is not None else None
+
     def transform(self, df: DataFrame, keep: list[str], out: str = "prediction") -> DataFrame:
         src = df.withColumn("_anchor", F.col(self.anchor) if self.anchor else F.lit(0.0))
         x = self.pre.assemble(src, keep + ["_anchor"])
-        p = self.model.transform(x)
+        p = boosted_prefix(self.model, x, self.rounds) if isinstance(self.model, GBTRegressionModel) \
+            else self.model.transform(x)
         return p.withColumn(out, F.col("_raw") + F.col("_anchor")).drop("_raw", "_anchor", VEC)
 
     def save(self, path: str) -> None:
@@ -117,6 +124,21 @@ class FittedModel:
                            meta["anchor"], meta.get("info", {}))
 
 
+def boosted_prefix(model: GBTRegressionModel, x: DataFrame, rounds: int | None) -> DataFrame:
+    """``_raw`` = weighted sum of the first ``rounds`` trees, the prediction the
+    model would make had boosting stopped there.  Each tree scores inside the
+    JVM; all of them are added in one projection."""
+    n = model.getNumTrees
+    if rounds is None or rounds >= n:
+        return model.transform(x)
+    weights = model.treeWeights
+    out = x
+    for i, tree in enumerate(model.trees[:rounds]):
+        out = tree.copy().setFeaturesCol(VEC).setPredictionCol(f"_t{i}").transform(out)
+    total = sum((F.col(f"_t{i}") * F.lit(float(weights[i])) for i in range(rounds)), F.lit(0.0))
+    return out.withColumn("_raw", total).drop(*[f"_t{i}" for i in range(rounds)])
+
+
 def _label(df: DataFrame, label: str, anchor: str | None) -> DataFrame:
     y = F.col(label) - F.col(anchor) if anchor else F.col(label)
     return df.withColumn("_label", y.cast("double"))
@@ -152,8 +174,6 @@ def fit_boosted(train: DataFrame, val: DataFrame | None, names: list[str], setti
         if va.limit(1).count() > 0:
             curve = list(model.evaluateEachIteration(va, "absolute"))
             best = 1 + min(range(len(curve)), key=lambda i: (curve[i], i))
-            if best < settings.max_iter:
-                model = _gbt(settings, best, weight, loss).fit(tr)
     tr.unpersist()
     return FittedModel(kind or ("boosted_trees_delta" if anchor else "boosted_trees"), pre, model, anchor,
                        {"rounds": best, "val_curve": curve, "settings": settings.as_map()})

@@ -28,7 +28,7 @@ SPEC = DEFAULT_SPEC
 KEYS = list(SPEC.keys)
 ANCHOR = SPEC.anchor
 SETTINGS = ModelSettings()
-PARALLEL_FITS = 4
+PARALLEL_FITS = 8
 
 
 def _parallel(fns):
@@ -145,22 +145,35 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    tf = frame(spark, data_dir)
-    names = feature_names(SPEC)
-    tr = _split(tf, "train")
-    ridge, enet = _parallel([lambda: fit_linear(tr, names, "ridge", alpha=1.0),
-                             lambda: fit_linear(tr, names, "elastic_net", alpha=0.01, l1_ratio=0.5)])
-    preds = predictions(ridge, tf).withColumn("model", F.lit("ridge")) \
-        .unionByName(predictions(enet, tf).withColumn("model", F.lit("elastic_net")))
+    """Ridge and elastic net on train-fitted imputation and scaling, scored per split."""
+    key = base._key(spark, data_dir, ["readings"], SPEC, model="linear")
+
+    def build():
+        tf = frame(spark, data_dir)
+        names = feature_names(SPEC)
+        tr = _split(tf, "train")
+        ridge, enet = _parallel([lambda: fit_linear(tr, names, "ridge", alpha=1.0),
+                                 lambda: fit_linear(tr, names, "elastic_net", alpha=0.01, l1_ratio=0.5)])
+        return predictions(ridge, tf).withColumn("model", F.lit("ridge")) \
+            .unionByName(predictions(enet, tf).withColumn("model", F.lit("elastic_net")))
+
+    preds, _ = store.stored(spark, "linear_predictions", key, build)
     out = metrics.regression_metrics(preds, [*KEYS, "model", "split"])
     runlog.log_metrics(spark, "linear_models", out)
     return out
 
 
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    tf = frame(spark, data_dir)
-    rf = fit_forest(_split(tf, "train"), feature_names(SPEC), num_trees=300, min_leaf=5)
-    out = metrics.regression_metrics(predictions(rf, tf), [*KEYS, "split"])
+    """Random forest (300 trees, 5 rows per leaf, half the features per split)."""
+    key = base._key(spark, data_dir, ["readings"], SPEC, model="forest")
+
+    def build():
+        tf = frame(spark, data_dir)
+        rf = fit_forest(_split(tf, "train"), feature_names(SPEC), num_trees=300, min_leaf=5)
+        return predictions(rf, tf)
+
+    preds, _ = store.stored(spark, "forest_predictions", key, build)
+    out = metrics.regression_metrics(preds, [*KEYS, "split"])
     runlog.log_metrics(spark, "random_forest", out.withColumn("model", F.lit("random_forest")))
     return out
 
@@ -184,26 +197,52 @@ def _fold_fit(folds: DataFrame, scheme: str, gap: int, fold: int, settings: Mode
     return p.withColumnRenamed("target", "actual")
 
 
-def cv_scores(spark: SparkSession, data_dir: str, schemes=("expanding",), gaps=(3,),
-              settings: ModelSettings = SETTINGS, names: list[str] | None = None) -> DataFrame:
-    """Per line, scheme, gap and fold: n_train, n_val, n, mae, rmse, r2."""
+def fold_predictions(spark: SparkSession, data_dir: str, trials: list[ModelSettings], schemes=("expanding",),
+                     gaps=(3,), names: list[str] | None = None) -> DataFrame:
+    """Validation predictions of every (trial, scheme, gap, fold) fit, stored.
+
+    All fits of the request are submitted to one pool of driver threads, so
+    small fits overlap instead of queueing behind each other; each fit is a
+    distributed MLlib job.  The table is keyed by the settings, schemes, gaps
+    and features, so jobs asking for the same fits share them."""
     names = names or feature_names(SPEC)
-    folds = backtest.fold_rows(spark, data_dir, schemes, gaps).persist()
-    cfgs = [r for r in folds.select("scheme", "gap", "fold").distinct().collect()]
-    parts = _parallel([lambda r=r: _fold_fit(folds, r["scheme"], r["gap"], r["fold"], settings, names).cache()
-                       for r in cfgs])
+    key = base._key(spark, data_dir, ["readings"], SPEC, trials=[asdict(t) for t in trials],
+                    schemes=list(schemes), gaps=list(gaps), names=names)
+
+    def build():
+        folds = backtest.fold_rows(spark, data_dir, schemes, gaps).persist()
+        cfgs = [r for r in folds.select("scheme", "gap", "fold").distinct().orderBy("scheme", "gap", "fold").collect()]
+        jobs = [lambda i=i, s=s, r=r: _fold_fit(folds, r["scheme"], r["gap"], r["fold"], s, names)
+                .withColumn("trial", F.lit(i).cast("int"))
+                for i, s in enumerate(trials) for r in cfgs]
+        parts = _parallel(jobs)
+        schema = "line_id string, scheme string, gap int, fold int, hour timestamp_ntz, actual double, " \
+                 "predicted double, trial int"
+        if not parts:
+            return spark.createDataFrame([], schema)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    df, _ = store.stored(spark, "fold_predictions", key, build)
+    return df
+
+
+def cv_scores(spark: SparkSession, data_dir: str, schemes=("expanding",), gaps=(3,),
+              settings: ModelSettings = SETTINGS, names: list[str] | None = None,
+              trials: list[ModelSettings] | None = None) -> DataFrame:
+    """Per line, trial, scheme, gap and fold: n_train, n_val, n, mae, rmse, r2."""
+    trials = trials or [settings]
+    preds = fold_predictions(spark, data_dir, trials, schemes, gaps, names)
+    folds = backtest.fold_rows(spark, data_dir, schemes, gaps)
     g = [*KEYS, "scheme", "gap", "fold"]
     counts = folds.groupBy(*g).agg(F.count_if(F.col("role") == "train").alias("n_train"),
                                    F.count_if(F.col("role") == "validation").alias("n_val"))
-    if not parts:
-        return counts.select(*g, "n_train", "n_val", F.lit(0).cast("long").alias("n"),
-                             *[F.lit(None).cast("double").alias(c) for c in ("mae", "rmse", "r2")])
-    preds = parts[0]
-    for p in parts[1:]:
-        preds = preds.unionByName(p)
-    m = metrics.regression_metrics(preds, g)
-    return counts.join(m, g, "left").select(*g, "n_train", "n_val", F.coalesce("n", F.lit(0)).alias("n"),
-                                            "mae", "rmse", "r2")
+    counts = counts.withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(len(trials) - 1))).cast("int"))
+    m = metrics.regression_metrics(preds, [*g, "trial"])
+    return counts.join(m, [*g, "trial"], "left").select(*g, "trial", "n_train", "n_val",
+                                                        F.coalesce("n", F.lit(0)).alias("n"), "mae", "rmse", "r2")
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,24 +276,28 @@ def search_space(n_trials: int = 20, seed: int = 7) -> list[ModelSettings]:
 
 
 def parameter_search(spark: SparkSession, data_dir: str, n_trials: int = 20) -> DataFrame:
-    """Every trial's walk-forward error (expanding, gap 3) on train + validation rows."""
+    """Every trial's walk-forward error (expanding, gap 3) on train + validation rows.
+
+    The trials table and the best parameters per line are stored; a rerun over
+    unchanged input reads them back without fitting."""
     trials = search_space(n_trials)
-    rows = []
-    for i, s in enumerate(trials):
-        cv = cv_scores(spark, data_dir, ("expanding",), (3,), s)
-        rows.append(cv.where(F.col("n") > 0).groupBy(*KEYS).agg(
+    key = base._key(spark, data_dir, ["readings"], SPEC, trials=[asdict(t) for t in trials])
+
+    def build():
+        cv = cv_scores(spark, data_dir, ("expanding",), (3,), trials=trials)
+        agg = cv.where(F.col("n") > 0).groupBy(*KEYS, "trial").agg(
             F.count(F.lit(1)).cast("int").alias("folds"), F.avg("mae").alias("mean_mae"),
             F.stddev_samp("mae").alias("std_mae"))
-            .withColumn("trial", F.lit(i).cast("int"))
-            .withColumn("params", F.create_map(*[x for k, v in s.as_map().items() for x in (F.lit(k), F.lit(v))])))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    ranked = metrics.rank_within(out, KEYS, [F.col("mean_mae").asc_nulls_last(), "trial"], "_r")
-    res = ranked.withColumn("best", F.col("_r") == 1).drop("_r")
-    res = res.select(*KEYS, "trial", "params", "folds", "mean_mae", "std_mae", "best")
-    key = base._key(spark, data_dir, ["readings"], SPEC, trials=[asdict(t) for t in trials])
-    trials_table, _ = store.stored(spark, "parameter_search", key, lambda: res)
-    best = trials_table.where("best")
-    best.write.mode("overwrite").parquet(store.table_path(spark, "best_parameters", key))
+        params = F.element_at(F.array(*[
+            F.create_map(*[x for k, v in t.as_map().items() for x in (F.lit(k), F.lit(float(v)))])
+            for t in trials]), F.col("trial") + 1)
+        ranked = metrics.rank_within(agg.withColumn("params", params), KEYS,
+                                     [F.col("mean_mae").asc_nulls_last(), "trial"], "_r")
+        res = ranked.withColumn("best", F.col("_r") == 1).drop("_r")
+        return res.select(*KEYS, "trial", "params", "folds", "mean_mae", "std_mae", "best")
+
+    trials_table, reused = store.stored(spark, "parameter_search", key, build)
+    best_path = store.table_path(spark, "best_parameters", key)
+    if not reused or not store.path_exists(spark, f"{best_path}/_SUCCESS"):
+        trials_table.where("best").write.mode("overwrite").parquet(best_path)
     return trials_table

@@ -131,3 +131,28 @@ def test_gbt_attributions_add_up_to_predictions(spark, tmp_path_factory):
         assert math.isclose(r.p, scored[r.t], abs_tol=1e-6)
     imp = {r.feature: r.v for r in a.groupBy("feature").agg(F.avg(F.abs("contribution")).alias("v")).collect()}
     assert imp["x1"] > imp["noise"]
+
+
+def test_early_stopped_prefix_equals_refit_with_best_rounds(spark):
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import GBTRegressor
+    from silicast.spec import ModelSettings
+    df = _planted(spark, n_series=1, hours=240)
+    tr, va = df.where("t < 160"), df.where("t >= 160")
+    names = ["x1", "x2", "noise", "anchor"]
+    s = ModelSettings(max_iter=12, max_depth=3, step_size=0.5)
+    m = fit_boosted(tr, va, names, s, anchor="anchor")
+    rounds = m.rounds
+    assert 1 <= rounds <= 12
+    got = {r.t: r.prediction for r in m.transform(va, ["t"]).collect()}
+    med = m.pre.medians
+    def assemble(d):
+        x = d.select("t", (F.col("target") - F.col("anchor")).alias("_label"), F.col("anchor").alias("_a"),
+                     *[F.coalesce(F.col(c).cast("double"), F.lit(med[c])).alias(c) for c in names])
+        return VectorAssembler(inputCols=names, outputCol="v", handleInvalid="keep").transform(x)
+    g = GBTRegressor(featuresCol="v", labelCol="_label", maxIter=rounds, stepSize=0.5, maxDepth=3,
+                     minInstancesPerNode=s.min_instances_per_node, seed=s.seed, maxBins=32)
+    ref = g.fit(assemble(tr)).transform(assemble(va))
+    want = {r.t: r.prediction + r._a for r in ref.collect()}
+    for t, p in want.items():
+        assert math.isclose(got[t], p, abs_tol=1e-9)
