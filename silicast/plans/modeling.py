@@ -239,7 +239,8 @@ def cv_scores(spark: SparkSession, data_dir: str, schemes=("expanding",), gaps=(
     g = [*KEYS, "scheme", "gap", "fold"]
     counts = folds.groupBy(*g).agg(F.count_if(F.col("role") == "train").alias("n_train"),
                                    F.count_if(F.col("role") == "validation").alias("n_val"))
-    counts = counts.withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(len(trials) - 1))).cast("int"))
+    counts = counts.withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(len(trials) - 1))))
+    counts = counts.withColumn("trial", F.col("trial").cast("int"))
     m = metrics.regression_metrics(preds, [*g, "trial"])
     return counts.join(m, [*g, "trial"], "left").select(*g, "trial", "n_train", "n_val",
                                                         F.coalesce("n", F.lit(0)).alias("n"), "mae", "rmse", "r2")
