@@ -20,13 +20,13 @@ def _words() -> Memo:
 
 @lru_cache(maxsize=1)
 def _bare_words() -> Memo:
-    return Memo(lambda word: xxhash.xxh64_intdigest(bare) if (bare := MARKS.sub(b"", word)) else 0, limit=1_000_000)
+    return Memo(lambda word: xxhash.xxh64_intdigest(bare.decode().lower()) if (bare := MARKS.sub(b"", word)) else 0, limit=1_000_000)
 
 
 def word_hashes(text: str | None, marks: bool = True) -> np.ndarray:
     """A hash for each word of a text: what lies between blanks and the control characters 9
-    to 13, with A-Z lower-cased. Without ``marks``, ASCII punctuation is left out of the
-    words, and words of nothing else are left out of the text."""
+    to 13, with A-Z lower-cased. Without ``marks``, all letters are lower-cased, ASCII
+    punctuation is left out of the words, and words of nothing else out of the text."""
     words = text.encode().lower().split() if text else []
     known = _words() if marks else _bare_words()
     hashes = np.fromiter(map(known.__getitem__, words), dtype=np.uint64, count=len(words))
