@@ -52,13 +52,16 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
     with so many errors. One letter of ``b`` moves all diagonals on at once."""
     width = 2 * edits + 1
     full = (1 << width) - 1
-    left, right = F.split(a, ""), F.split(b, "")
     first = sum(((full >> (edits - e)) & (full << edits) & full) << (e * width) for e in range(edits + 1))
+    margin = F.array_repeat(F.lit(None).cast("string"), edits)
+    padded = F.concat(margin, F.split(a, ""), margin)
+    # Each letter of b with the letters of a on the diagonals.
+    steps = F.arrays_zip(F.split(b, "").alias("letter"), *[F.slice(padded, q + 1, F.length(b)).alias(f"d{q}") for q in range(width)])
+    steps = F.when(F.length(b) > 0, steps).otherwise(F.slice(steps, 1, 0))
 
-    def step(state: Column, j: Column) -> Column:
-        letter = F.get(right, j)
+    def step(state: Column, letters: Column) -> Column:
         same = reduce(lambda x, y: x.bitwiseOR(y), [
-            F.when(F.get(left, F.greatest(j + (q - edits), F.lit(-1))) == letter, F.lit(1 << q).cast("long")).otherwise(F.lit(0).cast("long"))
+            F.when(letters[f"d{q}"] == letters["letter"], F.lit(1 << q).cast("long")).otherwise(F.lit(0).cast("long"))
             for q in range(width)])
         old = [F.shiftright(state, e * width).bitwiseAND(F.lit(full)) for e in range(edits + 1)]
         new = [old[0].bitwiseAND(same)]
@@ -67,7 +70,6 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
             new.append(old[e].bitwiseAND(same).bitwiseOR(moved).bitwiseAND(F.lit(full)))
         return reduce(lambda x, y: x.bitwiseOR(y), [F.shiftleft(field, e * width) for e, field in enumerate(new)])
 
-    steps = F.when(F.length(b) > 0, F.sequence(F.lit(0), F.length(b) - 1)).otherwise(F.array().cast("array<int>"))
     last = F.aggregate(steps, F.lit(first).cast("long"), step)
     apart = F.length(a) - F.length(b)
     bit = F.pow(F.lit(2.0), apart + (edits + edits * width)).cast("long")
