@@ -1,8 +1,8 @@
 """Token ids of all documents in binary shards, with an index for access by key.
 
 Documents are dealt to shards by ranges of their key and written in key order. A shard is
-nothing but the ids, little-endian unsigned 32-bit integers, each document closed by an end
-id. The index is dealt to buckets by a hash of the key. In each bucket a minimal perfect
+nothing but the ids, little-endian unsigned integers of two or four bytes, each document
+closed by an end id. The index is dealt to buckets by a hash of the key. In each bucket a minimal perfect
 hash gives every key a slot of its own; the slot holds the shard, position and length of the
 document and a fingerprint that tells a stored key from a foreign one. A lookup reads one
 slot and one piece of one shard, however many documents there are."""
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from silicast.llm.bpe import tokenizer_file
-from silicast.llm.common import Memo, documents, fresh_folder, written
+from silicast.llm.common import documents, fresh_folder, written
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 0
@@ -42,26 +42,43 @@ def _words(text: str) -> list[str]:
     return WORD_START.split(text) if WIDE_GAP.search(text) else text.split(" ")
 
 
-@lru_cache(maxsize=2)
-def _encoders(path: str) -> tuple[Memo, Memo]:
-    """Ids of a word at the start of a text, and of a word after a space."""
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+class Encoder:
+    """Encodes whole texts. The ids of the words met lately are kept, as bytes; the new words of
+    a text go to the tokenizer together."""
+
+    def __init__(self, path: str, limit: int = 800_000):
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.known: dict[str, bytes] = {}
+        self.limit = limit
+        self.kind = id_type(self.tokenizer)
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [np.array(x.ids, dtype=self.kind).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, text: str | None) -> bytes:
+        """Ids of a whole text, little-endian."""
+        if not text:
+            return b""
+        first, *words = _words(text)
+        if len(self.known) > self.limit:
+            self.known.clear()
+        known = self.known
+        if new := list(set(words).difference(known)):
+            known.update(zip(new, self._ids([f" {word}" for word in new])))
+        return b"".join([*self._ids([first]), *map(known.__getitem__, words)])
 
-    def ids(text: str) -> bytes:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    return Memo(ids, limit=50_000), Memo(lambda word: ids(f" {word}"), limit=1_000_000)
+def id_type(tokenizer: Tokenizer) -> str:
+    """Ids are stored in two bytes each if the vocabulary allows it, else in four."""
+    return "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
 
 
-def encode(text: str | None, tokenizer_path: str) -> bytes:
-    """Ids of a whole text as little-endian unsigned 32-bit integers."""
-    if not text:
-        return b""
-    first, later = _encoders(tokenizer_path)
-    words = _words(text)
-    return first[words[0]] + b"".join(map(later.__getitem__, words[1:]))
+@lru_cache(maxsize=2)
+def encoder(path: str) -> Encoder:
+    """The encoder of a tokenizer file, one in each Python process."""
+    return Encoder(path)
 
 
 def _slots(low: np.ndarray, high: np.ndarray, level: int, size: int) -> np.ndarray:
@@ -121,7 +138,7 @@ def _read(path: str) -> bytes:
 
 def _hashed(keys: DataFrame, buckets: int) -> DataFrame:
     """Two hashes of key and copy, and the bucket that they fall into."""
-    parts = [F.col("key").cast("string"), F.col("copy")]
+    parts = [F.coalesce(F.col("key").cast("string"), F.lit("")), F.col("copy")]
     return (keys.withColumns({"low": F.xxhash64(*parts), "high": F.xxhash64(F.lit("second"), *parts)})
             .withColumn("bucket", F.pmod(F.xxhash64("low", "high"), F.lit(buckets)).cast("int")))
 
@@ -135,7 +152,8 @@ def write_ids(docs: DataFrame, folder: str, tokenizer_path: str, key: str = "doc
     are all stored and told apart by ``copy``, counted from 0. Other columns are not stored."""
     system, at = fs.FileSystem.from_uri(folder)
     system.create_dir(at, recursive=True)
-    end = np.array([END_ID], dtype="<u4").tobytes()
+    kind_of_id = id_type(Tokenizer.from_file(tokenizer_path))
+    end, width = np.array([END_ID], dtype=kind_of_id).tobytes(), np.dtype(kind_of_id).itemsize
 
     def shard(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         context = TaskContext.get()
@@ -148,10 +166,10 @@ def write_ids(docs: DataFrame, folder: str, tokenizer_path: str, key: str = "doc
             for value, content in zip(batch["key"], batch["text"]):
                 copy = copy + 1 if position and value == last else 0
                 last = value
-                ids = encode(content, tokenizer_path) + end
+                ids = encoder(tokenizer_path).encode(content) + end
                 file.write(ids)
-                rows.append((value, copy, context.partitionId(), name, position, len(ids) // 4))
-                position += len(ids) // 4
+                rows.append((value, copy, context.partitionId(), name, position, len(ids) // width))
+                position += len(ids) // width
             yield pd.DataFrame(rows, columns=["key", "copy", "number", "shard", "position", "length"])
         if file:
             file.close()
@@ -165,7 +183,7 @@ def write_ids(docs: DataFrame, folder: str, tokenizer_path: str, key: str = "doc
     before = F.coalesce(F.sum("ids").over(Window.orderBy("number").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     entries = entries.join(F.broadcast(shards.select("number", before.alias("_before"))), "number")
     buckets = entries.count() // KEYS_PER_BUCKET + 1
-    _write(f"{folder}/buckets", str(buckets).encode())
+    _write(f"{folder}/layout", f"{buckets} {kind_of_id}".encode())
 
     def index(group: pd.DataFrame) -> pd.DataFrame:
         low, high = (group[x].to_numpy().astype(np.uint64) for x in ("low", "high"))
@@ -187,14 +205,21 @@ def write_ids(docs: DataFrame, folder: str, tokenizer_path: str, key: str = "doc
 
 
 @lru_cache(maxsize=4)
-def _index_files(folder: str) -> tuple[int, dict[int, str]]:
+def _layout(folder: str) -> tuple[int, str]:
+    """Number of index buckets and type of the ids."""
+    buckets, kind = _read(f"{folder}/layout").decode().split()
+    return int(buckets), kind
+
+
+@lru_cache(maxsize=4)
+def _index_files(folder: str) -> dict[int, str]:
     lines = (line.split(" ", 1) for line in _read(f"{folder}/index").decode().splitlines())
-    return int(_read(f"{folder}/buckets")), {int(bucket): name for bucket, name in lines}
+    return {int(bucket): name for bucket, name in lines}
 
 
 @lru_cache(maxsize=4)
 def _bucket(folder: str, bucket: int) -> tuple[PerfectHash, dict[str, np.ndarray]]:
-    stored = dict(np.load(io.BytesIO(_read(f"{folder}/{_index_files(folder)[1][bucket]}"))))
+    stored = dict(np.load(io.BytesIO(_read(f"{folder}/{_index_files(folder)[bucket]}"))))
     sizes = stored["sizes"]
     bits = np.unpackbits(stored["bits"], count=int(sizes.sum())).astype(bool)
     return PerfectHash(np.split(bits, np.cumsum(sizes)[:-1])), stored
@@ -204,7 +229,7 @@ def find(folder: str, bucket: int, low: np.ndarray, high: np.ndarray) -> pd.Data
     """Shard, position, length and start of each key of a bucket; a null shard where the
     fingerprint says that the key was never stored."""
     columns = ("position", "length", "start")
-    if bucket not in _index_files(folder)[1]:
+    if bucket not in _index_files(folder):
         return pd.DataFrame({"shard": [None] * len(low)} | {x: 0 for x in columns})
     hashed, stored = _bucket(folder, bucket)
     slot = hashed.number(low, high)
@@ -215,9 +240,10 @@ def find(folder: str, bucket: int, low: np.ndarray, high: np.ndarray) -> pd.Data
 
 def read_ids(keys: DataFrame, folder: str) -> DataFrame:
     """Looks each row of ``keys`` (key, copy) up in the index and reads its ids from the shard:
-    key, copy, start and ids, the raw bytes. Keys that were never stored give no row."""
+    key, copy, start and ids, little-endian unsigned 32-bit integers. Keys that were never stored give no row."""
     kind = keys.schema["key"].dataType.simpleString()
-    buckets = _index_files(folder)[0]
+    buckets, kind_of_id = _layout(folder)
+    width = np.dtype(kind_of_id).itemsize
 
     def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -233,7 +259,8 @@ def read_ids(keys: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             for name, group in batch.groupby("shard"):
                 with system.open_input_file(f"{at}/{name}") as file:
-                    ids = [file.read_at(4 * n, 4 * i) for i, n in zip(group["position"], group["length"])]
+                    ids = [np.frombuffer(file.read_at(width * n, width * i), dtype=kind_of_id).astype("<u4").tobytes()
+                           for i, n in zip(group["position"], group["length"])]
                 yield group[["key", "copy", "start"]].assign(ids=ids)
 
     located = (_hashed(keys, buckets).repartition("bucket").sortWithinPartitions("bucket")
