@@ -65,7 +65,7 @@ class MergeTable:
         self.strings = {number: string for string, number in (self.vocabulary | self.special).items()}
         self._special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self._rules = Tokenizer.from_file(path)
-        self.words = Memo(lambda word: array("i", self.merge(word)).tobytes(), limit=500_000)
+        self.words = Memo(lambda word: array("i", self.merge(word)).tobytes(), limit=150_000)
 
     def pre_tokens(self, chunk: str) -> list[str]:
         """Pre-tokens of a piece without special strings, in the vocabulary's byte alphabet.
@@ -134,7 +134,7 @@ def merge_table(path: str) -> MergeTable:
 
 @lru_cache(maxsize=2)
 def _coded_chunks(path: str) -> Memo:
-    return Memo(merge_table(path).encode_chunk, limit=1_000_000)
+    return Memo(merge_table(path).encode_chunk, limit=300_000)
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_path: str, text: str = "text",

@@ -62,7 +62,7 @@ def _classes(frequent: tuple[str, ...]) -> Memo:
         word = MARKS.sub("", chunk).lower()
         return number.get(word) or (1 + FREQUENT + zlib.crc32(word[-2:].encode()) % ENDINGS if word else -1)
 
-    return Memo(word_class, limit=1_000_000)
+    return Memo(word_class, limit=600_000)
 
 
 def to_classes(docs: DataFrame, frequent: tuple[str, ...], key: str, text: str) -> DataFrame:

@@ -15,12 +15,12 @@ MARKS = re.compile(rb"[!-/:-@\[-`{-~]+")
 
 @lru_cache(maxsize=1)
 def _words() -> Memo:
-    return Memo(xxhash.xxh64_intdigest, limit=1_000_000)
+    return Memo(xxhash.xxh64_intdigest, limit=600_000)
 
 
 @lru_cache(maxsize=1)
 def _bare_words() -> Memo:
-    return Memo(lambda word: xxhash.xxh64_intdigest(bare.decode().lower()) if (bare := MARKS.sub(b"", word)) else 0, limit=1_000_000)
+    return Memo(lambda word: xxhash.xxh64_intdigest(bare.decode().lower()) if (bare := MARKS.sub(b"", word)) else 0, limit=600_000)
 
 
 def word_hashes(text: str | None, marks: bool = True) -> np.ndarray:

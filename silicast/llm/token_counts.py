@@ -33,7 +33,7 @@ def whole_tokens(table: MergeTable) -> frozenset[str]:
 def _chunk_counts(path: str) -> Memo:
     table = merge_table(path)
     whole = whole_tokens(table)
-    merged = Memo(lambda word: len(table.merge(word)))
+    merged = Memo(lambda word: len(table.merge(word)), limit=200_000)
 
     def count(chunk: str) -> int:
         if chunk in whole and chunk.isascii() and chunk.isalpha():
@@ -42,7 +42,7 @@ def _chunk_counts(path: str) -> Memo:
                    sum(1 if x in whole else merged[x] for x in table.pre_tokens(piece))
                    for piece in table.pieces(chunk))
 
-    return Memo(count, limit=1_000_000)
+    return Memo(count, limit=600_000)
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text", count: str = "n_tokens") -> DataFrame:

@@ -88,7 +88,7 @@ class ToxicityModel:
         """Margin of the worst word of each text; that of no word for empty texts."""
         found = [set(text.split()) if text else () for text in texts]
         if new := list(set().union(*found) - self.margins.keys()):
-            if len(self.margins) > 1_000_000:
+            if len(self.margins) > 500_000:
                 self.margins.clear()
                 new = list(set().union(*found))
             words = [MARK.sub("", x).lower() for x in new]
