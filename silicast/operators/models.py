@@ -3,9 +3,9 @@
 * Learned preprocessing (median imputation, standardisation) is fitted on the
   train rows only, as one Spark aggregate whose single result row (a few
   hundred numbers) is the only thing brought to the driver.
-* :class:`DeltaRegressor` is a Spark ML ``Estimator`` that fits any regressor on
-  ``label - anchor`` and whose model adds the anchor back, so scoring never
-  needs the label.  A base model predicting zero reproduces persistence.
+* A change model is fitted on ``label - anchor``, and :class:`FittedModel` adds the
+  anchor back, so scoring never needs the label.  A learner that predicts no
+  change reproduces persistence.
 * Boosted trees stop early on the validation mean absolute error: the curve
   comes from ``evaluateEachIteration`` and the model scores with the prefix of
   its trees up to the best round, so one fit serves (no refit).
@@ -17,7 +17,6 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
-from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import (GBTRegressionModel, GBTRegressor, LinearRegression, LinearRegressionModel,
                                    RandomForestRegressionModel, RandomForestRegressor)
@@ -222,32 +221,3 @@ def fit_forest(train: DataFrame, names: list[str], num_trees: int = 300, min_lea
     model = rf.fit(tr)
     tr.unpersist()
     return FittedModel("random_forest", pre, model, None, {"num_trees": num_trees})
-
-
-class DeltaRegressor(Estimator):
-    """Spark ML estimator fitting ``base`` (any regressor reading ``features`` and
-    ``label``) on label - anchor; its model predicts base(features) + anchor."""
-
-    def __init__(self, base, anchorCol: str, labelCol: str = "label", predictionCol: str = "prediction"):
-        super().__init__()
-        self.base = base
-        self.anchorCol = anchorCol
-        self.labelCol = labelCol
-        self.predictionCol = predictionCol
-
-    def _fit(self, dataset: DataFrame) -> "DeltaModel":
-        d = dataset.withColumn("_delta", F.col(self.labelCol) - F.col(self.anchorCol))
-        inner = self.base.copy().setLabelCol("_delta").setPredictionCol("_delta_pred").fit(d)
-        return DeltaModel(inner, self.anchorCol, self.predictionCol)
-
-
-class DeltaModel(Model):
-    def __init__(self, inner, anchorCol: str, predictionCol: str = "prediction"):
-        super().__init__()
-        self.inner = inner
-        self.anchorCol = anchorCol
-        self.predictionCol = predictionCol
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        out = self.inner.transform(dataset)
-        return out.withColumn(self.predictionCol, F.col("_delta_pred") + F.col(self.anchorCol)).drop("_delta_pred")

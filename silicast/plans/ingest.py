@@ -129,8 +129,10 @@ def arrival_cutoff(raw: DataFrame, share: float = 0.9, coarse_seconds: int = 360
     that one bucket give C.  Only bucket counts reach the driver."""
     n = raw.count()
     need = int(-(-share * n // 1))
-    ts_us = F.unix_micros(F.col("ingested_at").cast("timestamp"))
-    buckets = raw.groupBy(F.floor(ts_us / (coarse_seconds * 1e6)).alias("b")).count().orderBy("b").collect()
+    # Zone-less throughout, so the session's time zone can't shift the cutoff.
+    seconds = F.unix_date(F.to_date("ingested_at")) * F.lit(86_400).cast("long") + F.hour("ingested_at") * 3600
+    bucket = F.floor(seconds / coarse_seconds)
+    buckets = raw.groupBy(bucket.alias("b")).count().orderBy("b").collect()
     run = 0
     target_b, before = None, 0
     for r in buckets:
@@ -138,7 +140,7 @@ def arrival_cutoff(raw: DataFrame, share: float = 0.9, coarse_seconds: int = 360
             target_b, before = r["b"], run
             break
         run += r["count"]
-    inside = raw.where(F.floor(ts_us / (coarse_seconds * 1e6)) == target_b).groupBy("ingested_at").count() \
+    inside = raw.where(bucket == target_b).groupBy("ingested_at").count() \
         .orderBy("ingested_at").collect()
     for r in inside:
         before += r["count"]
@@ -155,9 +157,9 @@ def late_row_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run_dir(spark, "late_row_upsert")
     table = f"{run}/hourly"
     raw = base.readings(spark, data_dir, SPEC)
-    cutoff = arrival_cutoff(raw)
-    early = raw.where(F.col("ingested_at") <= F.lit(cutoff))
-    late = raw.where(F.col("ingested_at") > F.lit(cutoff))
+    cutoff = F.lit(str(arrival_cutoff(raw))).cast("timestamp_ntz")
+    early = raw.where(F.col("ingested_at") <= cutoff)
+    late = raw.where(F.col("ingested_at") > cutoff)
     first = rollup.hourly_wide(early, SPEC).withColumn("changed", F.lit(False)).withColumn("day", F.to_date("hour"))
     first.write.mode("overwrite").partitionBy("day").parquet(table)
 
@@ -169,11 +171,6 @@ def late_row_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = spark.read.parquet(table).join(days, "day", "left_semi")
     kept = stored.join(recomputed.select(*KEYS, "slot"), [*KEYS, "slot"], "left_anti")
     merged = kept.unionByName(recomputed.select(*kept.columns)).checkpoint(eager=True)
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        merged.write.mode("overwrite").partitionBy("day").parquet(table)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table)
     final = spark.read.parquet(table).drop("day")
     return rollup.to_long(final, SPEC, extra=("n_samples", "changed"))

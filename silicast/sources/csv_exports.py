@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from ..spec import DEFAULT_SPEC, SeriesSpec
 
 N_FIELDS = 24
-LINE_RE = r'^"[^"]*"(,"[^"]*"){%d}$' % (N_FIELDS - 1)
-DATE_RE = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-PLAIN_NUMBER_RE = r"^-?\d+(,\d+)?$"
-GROUPED_NUMBER_RE = r"^-?\d{1,3}(\.\d{3})+(,\d+)?$"
+LINE_RE = r'^"[^"]*"(,"[^"]*"){%d}\z' % (N_FIELDS - 1)
+DATE_RE = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
+PLAIN_NUMBER_RE = r"^-?\d+(,\d+)?\z"
+GROUPED_NUMBER_RE = r"^-?\d{1,3}(\.\d{3})+(,\d+)?\z"
 
 
 def header_names(spec: SeriesSpec = DEFAULT_SPEC) -> list[str]:
@@ -40,7 +40,7 @@ def locale_number(cell):
 def classify(lines: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
     """Adds ``t`` (text without one trailing CR), ``fields`` and ``kind``:
     empty, header, data or invalid, plus ``reason`` for invalid lines."""
-    t = F.regexp_replace("text", "\r$", "")
+    t = F.regexp_replace("text", r"\r\z", "")
     names = header_names(spec)
     x = lines.withColumn("t", t)
     quoted = F.col("t").rlike(LINE_RE)
@@ -50,7 +50,7 @@ def classify(lines: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
     # A header may also come with a different column order; it names the same set.
     is_header = quoted & (F.array_sort(norm) == F.array_sort(F.array(*[F.lit(n) for n in names])))
     is_date = F.element_at("fields", 1).rlike(DATE_RE)
-    kind = (F.when(F.trim("t") == "", "empty").when(is_header, "header")
+    kind = (F.when(F.col("t") == "", "empty").when(is_header, "header")
             .when(~quoted, "invalid").when(~is_date, "invalid").otherwise("data"))
     reason = (F.when(~quoted, F.lit(f"not {N_FIELDS} quoted fields"))
               .when(~is_date, F.lit("unparsable date")))

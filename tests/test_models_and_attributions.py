@@ -7,11 +7,11 @@ import random
 from math import factorial
 
 import numpy as np
-from pyspark.ml import Transformer
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import functions as F
 
 from silicast.operators.explain import TreeEnsemble
-from silicast.operators.models import DeltaModel, fit_boosted
+from silicast.operators.models import VEC, FittedModel, Preprocess, fit_boosted
 
 
 def _tree(rnd, depth, n_features, nid=0, cover=100.0, nodes=None):
@@ -75,15 +75,16 @@ def test_unused_feature_gets_zero():
     assert np.all(phi[:, 2:] == 0)
 
 
-class _Zero(Transformer):
-    def _transform(self, dataset):
-        return dataset.withColumn("_delta_pred", F.lit(0.0))
-
-
-def test_zero_change_model_is_persistence(spark):
-    df = spark.createDataFrame([(2.0, 1.0, 2.1), (3.5, 1.0, 3.4), (1.2, 1.0, 1.5)], "lag1 double, otra double, y double")
-    out = DeltaModel(_Zero(), "lag1").transform(df).select("prediction").collect()
-    assert [r.prediction for r in out] == [2.0, 3.5, 1.2]
+def test_model_of_no_change_predicts_its_anchor(spark):
+    learner = LinearRegressionModel
+    rows = [(float(i % 7), 4.0 + (i % 5) / 10, 4.0 + (i % 5) / 10) for i in range(60)]
+    table = spark.createDataFrame(rows, "flow double, last_assay double, assay double")
+    pre = Preprocess(["flow"], {"flow": 0.0})
+    fitted = LinearRegression(featuresCol=VEC, labelCol="change", predictionCol="_raw").fit(
+        pre.assemble(table.withColumn("change", F.lit(0.0)), ["change"]))
+    assert isinstance(fitted, learner)
+    out = FittedModel("linear", pre, fitted, "last_assay").transform(table, ["last_assay"]).collect()
+    assert len(out) == 60 and all(abs(r.prediction - r.last_assay) < 1e-12 for r in out)
 
 
 def _planted(spark, n_series=2, hours=300, seed=7):

@@ -1,7 +1,6 @@
 """Published fold and split sizes, and the rollup and dedup rules on small built inputs."""
 
 import datetime as dt
-import random
 
 from pyspark.sql import functions as F
 
@@ -55,43 +54,46 @@ def test_split_is_per_series(spark):
     assert {r.split: r["count"] for r in out} == {"train": 7, "validation": 1, "test": 2}
 
 
-def test_exact_duplicates_are_removed_once(spark):
-    df = spark.createDataFrame([(1.0, 3.0), (1.0, 3.0), (2.0, 4.0)], "a double, b double")
-    assert df.dropDuplicates().count() == 2
-
-
 def _readings(spark, hours=3, per_hour=180, seed=0):
-    rnd = random.Random(seed)
-    spec = DEFAULT_SPEC
+    """Readings of one line whose columns count up by steps of their own."""
+    start = dt.datetime(2026, 3, 4)
     rows = []
-    start = dt.datetime(2017, 4, 1)
-    for h in range(hours):
-        for _ in range(per_hour):
-            vals = [rnd.gauss(100, 5) for _ in spec.measures]
-            rows.append(("P1", "P1-A", start + dt.timedelta(hours=h), *vals, start + dt.timedelta(hours=h + 1)))
-    cols = ["plant_id string", "line_id string", "ts timestamp_ntz", *[f"{c} double" for c in spec.measures],
+    for i in range(hours * per_hour):
+        hour = start + dt.timedelta(hours=i // per_hour)
+        values = [seed + 10.0 * k + (i % (k + 5)) + i / 1000 for k in range(len(DEFAULT_SPEC.measures))]
+        rows.append(("NORTH", "NORTH-2", hour, *values, hour + dt.timedelta(minutes=70)))
+    cols = ["plant_id string", "line_id string", "ts timestamp_ntz", *[f"{c} double" for c in DEFAULT_SPEC.measures],
             "ingested_at timestamp_ntz"]
     return spark.createDataFrame(rows, ", ".join(cols)), rows, cols
 
 
-def test_rollup_gives_one_complete_row_per_hour(spark):
-    df, _, _ = _readings(spark)
-    h = rollup.hourly_wide(df).collect()
-    assert len(h) == 3
-    assert all(r.n_samples == 180 for r in h)
-    assert all(r[c] is not None for r in h for c in DEFAULT_SPEC.statistics)
+def test_resent_readings_count_once(spark):
+    df, rows, cols = _readings(spark, hours=2, per_hour=6)
+    both = df.unionByName(spark.createDataFrame(rows[:4], ", ".join(cols)))
+    assert rollup.distinct_readings(both, DEFAULT_SPEC).count() == 12
+
+
+def test_hourly_means_of_a_known_ramp(spark):
+    df, rows, _ = _readings(spark, hours=2, per_hour=7)
+    column = DEFAULT_SPEC.sensors[0]
+    place = 3 + list(DEFAULT_SPEC.measures).index(column)
+    hours = rollup.hourly_wide(df).orderBy("hour").collect()
+    assert [r.n_samples for r in hours] == [7, 7]
+    for i, r in enumerate(hours):
+        values = [row[place] for row in rows[7 * i:7 * i + 7]]
+        assert abs(r[f"{column}__mean"] - sum(values) / 7) < 1e-9 and r[f"{column}__max"] == max(values)
 
 
 def test_stuck_hour_and_short_hour_and_subhour_times(spark):
     df, rows, cols = _readings(spark, hours=1, per_hour=5)
-    stuck = [rows[0][:2] + (dt.datetime(2017, 4, 1, 5, 0),) + rows[0][3:]] * 4
-    sub = [rows[1][:2] + (dt.datetime(2017, 4, 1, 6, 59, 59, 999999),) + rows[1][3:]]
+    stuck = [rows[0][:2] + (dt.datetime(2026, 3, 4, 5, 0),) + rows[0][3:]] * 4
+    sub = [rows[1][:2] + (dt.datetime(2026, 3, 4, 6, 59, 59, 999999),) + rows[1][3:]]
     extra = spark.createDataFrame(stuck + sub, ", ".join(cols))
     h = {r.hour: r for r in rollup.hourly_wide(df.unionByName(extra)).collect()}
-    five = h[dt.datetime(2017, 4, 1, 5)]
+    five = h[dt.datetime(2026, 3, 4, 5)]
     assert five.n_samples == 1 and five.starch_flow__std == 0.0
-    assert h[dt.datetime(2017, 4, 1, 6)].n_samples == 1
-    assert h[dt.datetime(2017, 4, 1, 0)].n_samples == 5
+    assert h[dt.datetime(2026, 3, 4, 6)].n_samples == 1
+    assert h[dt.datetime(2026, 3, 4, 0)].n_samples == 5
 
 
 def test_nan_counts_as_null_in_dedup_and_stats(spark):
