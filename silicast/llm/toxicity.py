@@ -54,13 +54,16 @@ def triples(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def kernel(words: list[str], landmarks: list[str]) -> np.ndarray:
     """Similarity, 0 to 1, of each word with each landmark."""
-    dense = np.zeros((FEATURES, len(landmarks)), dtype=np.float32)
     row, feature, weight = triples(landmarks)
+    used, feature = np.unique(feature, return_inverse=True)
+    dense = np.zeros((len(used) + 1, len(landmarks)), dtype=np.float32)
     dense[feature, row] = weight
     out = np.zeros((len(words), len(landmarks)))
-    for start in range(0, len(words), 2_000):
-        row, feature, weight = triples(words[start:start + 2_000])
-        products = dense[feature] * weight[:, None].astype(np.float32)
+    for start in range(0, len(words), 500):
+        row, feature, weight = triples(words[start:start + 500])
+        at = np.searchsorted(used, feature)
+        at[used[np.minimum(at, len(used) - 1)] != feature] = len(used)
+        products = dense[at] * weight[:, None].astype(np.float32)
         starts = np.flatnonzero(np.r_[True, row[1:] != row[:-1]])
         out[start + row[starts]] = np.add.reduceat(products, starts)
     return out
