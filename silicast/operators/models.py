@@ -2,13 +2,16 @@
 
 * Learned preprocessing (median imputation, standardisation) is fitted on the
   train rows only, as one Spark aggregate whose single result row (a few
-  hundred numbers) is the only thing brought to the driver.
+  hundred numbers) is the only thing brought to the driver. Medians come from
+  quantile sketches of bounded size, which merge across partitions.
 * A change model is fitted on ``label - anchor``, and :class:`FittedModel` adds the
   anchor back, so scoring never needs the label.  A learner that predicts no
   change reproduces persistence.
-* Boosted trees stop early on the validation mean absolute error: the curve
-  comes from ``evaluateEachIteration`` and the model scores with the prefix of
-  its trees up to the best round, so one fit serves (no refit).
+* Boosting has no fixed number of rounds. It goes on until it has run twice as
+  long as its best round on held-out rows, then the trees are fitted again with
+  that number of rounds.
+* A change model's trees are also scaled by a factor chosen on the held-out rows,
+  down to zero, which is persistence: noise is not taken for a change.
 * One model is fitted across all series; scores are computed per series.
 """
 
@@ -28,42 +31,51 @@ from ..spec import ModelSettings
 VEC = "_features"
 
 
+def _by_feature(train: DataFrame, names: list[str], *statistics: str) -> list:
+    """One row per feature, in order, with SQL aggregates of its values ``x``."""
+    values = ", ".join(f"CAST(`{c}` AS DOUBLE)" for c in names)
+    return train.selectExpr(f"posexplode(array({values})) AS (i, x)").groupBy("i") \
+        .agg(*[F.expr(s) for s in statistics]).orderBy("i").collect()
+
+
 def train_medians(train: DataFrame, names: list[str]) -> dict[str, float]:
-    """Exact median of each feature over the train rows (0.0 where all NULL)."""
-    row = train.agg(*[F.median(c).alias(c) for c in names]).first()
-    return {c: (float(row[c]) if row[c] is not None else 0.0) for c in names}
+    """Median of each feature over the train rows (0.0 where all NULL), off by at
+    most a ten-thousandth of the rows in rank."""
+    found = {r[0]: r[1] for r in _by_feature(train, names, "percentile_approx(x, 0.5, 10000)")}
+    return {c: float(found.get(i) or 0.0) for i, c in enumerate(names)}
 
 
 def train_moments(train: DataFrame, names: list[str]) -> tuple[dict, dict]:
     """Train mean and population std of each (already imputed) feature."""
-    row = train.agg(*[F.avg(c).alias(f"m_{i}") for i, c in enumerate(names)],
-                    *[F.stddev_pop(c).alias(f"s_{i}") for i, c in enumerate(names)]).first()
-    mean = {c: float(row[f"m_{i}"] or 0.0) for i, c in enumerate(names)}
-    std = {c: float(row[f"s_{i}"] or 0.0) for i, c in enumerate(names)}
+    found = {r[0]: r for r in _by_feature(train, names, "avg(x)", "stddev_pop(x)")}
+    mean = {c: float(found[i][1] or 0.0) if i in found else 0.0 for i, c in enumerate(names)}
+    std = {c: float(found[i][2] or 0.0) if i in found else 0.0 for i, c in enumerate(names)}
     return mean, std
 
 
 @dataclass
 class Preprocess:
-    """Column-expression preprocessing: impute, optionally standardise, assemble."""
+    """Preprocessing as SQL expressions: impute, optionally standardise, assemble.
+
+    SQL text reaches Spark in one call; hundreds of column objects take it seconds."""
 
     names: list[str]
     medians: dict[str, float]
     mean: dict[str, float] | None = None
     std: dict[str, float] | None = None
 
-    def columns(self) -> list:
+    def columns(self) -> list[str]:
+        """The completed features as ``_x0``, ``_x1``, ..."""
         out = []
-        for c in self.names:
-            x = F.coalesce(F.col(c).cast("double"), F.lit(self.medians.get(c, 0.0)))
+        for i, c in enumerate(self.names):
+            x = f"coalesce(CAST(`{c}` AS DOUBLE), {self.medians.get(c, 0.0)!r}D)"
             if self.mean is not None:
-                s = self.std.get(c, 0.0)
-                x = (x - F.lit(self.mean[c])) / F.lit(s) if s > 0 else x - F.lit(self.mean[c])
-            out.append(x.alias(f"_x{self.names.index(c)}"))
+                x = f"({x} - ({self.mean[c]!r}D)) / {self.std.get(c) or 1.0!r}D"
+            out.append(f"{x} AS _x{i}")
         return out
 
     def assemble(self, df: DataFrame, keep: list[str]) -> DataFrame:
-        x = df.select(*keep, *self.columns())
+        x = df.selectExpr(*[f"`{c}`" for c in keep], *self.columns())
         va = VectorAssembler(inputCols=[f"_x{i}" for i in range(len(self.names))], outputCol=VEC,
                              handleInvalid="keep")
         return va.transform(x).select(*keep, VEC)
@@ -94,17 +106,18 @@ class FittedModel:
         return self.pre.names
 
     @property
-    def rounds(self) -> int | None:
-        """Trees of a boosted model that score (the early-stopping round)."""
-        r = self.info.get("rounds")
-        return int(r) if r is not None else None
+    def scale(self) -> float:
+        """Factor of the learner's output (below 1 for a shrunk change model)."""
+        return float(self.info.get("scale", 1.0))
 
     def transform(self, df: DataFrame, keep: list[str], out: str = "prediction") -> DataFrame:
         src = df.withColumn("_anchor", F.col(self.anchor) if self.anchor else F.lit(0.0))
-        x = self.pre.assemble(src, keep + ["_anchor"])
-        p = boosted_prefix(self.model, x, self.rounds) if isinstance(self.model, GBTRegressionModel) \
-            else self.model.transform(x)
-        return p.withColumn(out, F.col("_raw") + F.col("_anchor")).drop("_raw", "_anchor", VEC)
+        return self.score(self.pre.assemble(src, keep + ["_anchor"]), out)
+
+    def score(self, vectors: DataFrame, out: str = "prediction") -> DataFrame:
+        """Scores rows already assembled by this model's preprocessing, with their ``_anchor``."""
+        p = self.model.transform(vectors)
+        return p.withColumn(out, F.col("_raw") * F.lit(self.scale) + F.col("_anchor")).drop("_raw", "_anchor", VEC)
 
     def save(self, path: str) -> None:
         self.model.write().overwrite().save(f"{path}/model")
@@ -123,21 +136,6 @@ class FittedModel:
                            meta["anchor"], meta.get("info", {}))
 
 
-def boosted_prefix(model: GBTRegressionModel, x: DataFrame, rounds: int | None) -> DataFrame:
-    """``_raw`` = weighted sum of the first ``rounds`` trees, the prediction the
-    model would make had boosting stopped there.  Each tree scores inside the
-    JVM; all of them are added in one projection."""
-    n = model.getNumTrees
-    if rounds is None or rounds >= n:
-        return model.transform(x)
-    weights = model.treeWeights
-    out = x
-    for i, tree in enumerate(model.trees[:rounds]):
-        out = tree.copy().setFeaturesCol(VEC).setPredictionCol(f"_t{i}").transform(out)
-    total = sum((F.col(f"_t{i}") * F.lit(float(weights[i])) for i in range(rounds)), F.lit(0.0))
-    return out.withColumn("_raw", total).drop(*[f"_t{i}" for i in range(rounds)])
-
-
 def _label(df: DataFrame, label: str, anchor: str | None) -> DataFrame:
     y = F.col(label) - F.col(anchor) if anchor else F.col(label)
     return df.withColumn("_label", y.cast("double"))
@@ -156,26 +154,96 @@ def _gbt(settings: ModelSettings, max_iter: int, weight: str | None, loss: str)
     return g
 
 
+SCALES = (1.0, 0.5, 0.25, 0.1)
+CELLS_PER_PARTITION = 8_000_000
+
+
+@dataclass
+class BoostingRows:
+    """Label and feature vector of the rows of one fit, cached for any number of settings.
+
+    ``final`` holds the rows of the final trees: the fitted ones, or those and the
+    held-out ones."""
+
+    pre: Preprocess
+    fit: DataFrame
+    held_out: DataFrame | None
+    final: DataFrame
+    anchor: str | None
+    weight: str | None
+
+    def release(self) -> None:
+        self.fit.unpersist()
+        if self.held_out is not None:
+            self.held_out.unpersist()
+
+
+def boosting_rows(train: DataFrame, held_out: DataFrame | None, names: list[str], label: str = "target",
+                  anchor: str | None = None, weight: str | None = None, use_all: bool = False) -> BoostingRows:
+    """Prepares rows for :func:`boost`. With ``use_all`` the held-out rows are
+    training rows too: they choose the rounds first and are then fitted."""
+    known = train.unionByName(held_out) if use_all and held_out is not None else train
+    pre = Preprocess(names, train_medians(known, names))
+    keep = ["_label"] + ([weight] if weight else [])
+
+    def vectors(rows: DataFrame) -> tuple[DataFrame, int, int]:
+        x = pre.assemble(_label(rows, label, anchor), keep)
+        n = x.count()
+        parts = 1 + n * len(names) // CELLS_PER_PARTITION
+        return x.repartition(parts).persist(), n, parts
+
+    fit, _, parts = vectors(train)
+    if held_out is None:
+        return BoostingRows(pre, fit, None, fit, anchor, weight)
+    stop, n_stop, _ = vectors(held_out)
+    final = fit.unionByName(stop).coalesce(parts) if use_all else fit
+    return BoostingRows(pre, fit, stop if n_stop else None, final, anchor, weight)
+
+
+def _best_round(model: GBTRegressionModel, rows: BoostingRows) -> tuple[float, int, float]:
+    """Lowest mean absolute error on the held-out rows, with its round and scale.
+
+    The error of scaled trees is the scale times their error on labels divided by it."""
+    found = []
+    if rows.anchor:
+        found.append((rows.held_out.agg(F.avg(F.abs("_label"))).first()[0], 0, 0.0))
+    for scale in SCALES if rows.anchor else (1.0,):
+        scaled = rows.held_out.withColumn("_label", F.col("_label") / scale)
+        curve = model.evaluateEachIteration(scaled, "absolute")
+        found += [(scale * error, i + 1, scale) for i, error in enumerate(curve)]
+    return min(found)
+
+
+def boost(rows: BoostingRows, settings: ModelSettings = ModelSettings(), kind: str | None = None) -> FittedModel:
+    """Gradient-boosted trees with the rounds and scale that held-out rows prefer.
+
+    Without held-out rows, ``settings.max_iter`` rounds at full scale. Otherwise that is
+    the first attempt, doubled until the best round lies in its first half or doubling
+    lowers the error by less than a thousandth."""
+    loss = "absolute" if settings.loss == "absolute" else "squared"
+    best, scale, tried = settings.max_iter, 1.0, settings.max_iter
+    if rows.held_out is not None:
+        error = float("inf")
+        while True:
+            model = _gbt(settings, tried, rows.weight, loss).fit(rows.fit)
+            last, (error, best, scale) = error, _best_round(model, rows)
+            if 2 * best <= tried or error > 0.999 * last:
+                break
+            tried *= 2
+    model = _gbt(settings, max(best, 1), rows.weight, loss).fit(rows.final)
+    return FittedModel(kind or ("boosted_trees_delta" if rows.anchor else "boosted_trees"), rows.pre, model,
+                       rows.anchor, {"rounds": best, "scale": scale, "settings": settings.as_map()})
+
+
 def fit_boosted(train: DataFrame, val: DataFrame | None, names: list[str], settings: ModelSettings = ModelSettings(),
                 label: str = "target", anchor: str | None = None, weight: str | None = None,
-                kind: str | None = None) -> FittedModel:
+                kind: str | None = None, use_all: bool = False) -> FittedModel:
     """Gradient-boosted trees on the level (``anchor=None``) or on the change
     ``label - anchor``, stopped at the round with the lowest validation MAE."""
-    pre = Preprocess(names, train_medians(train, names))
-    keep = ["_label"] + ([weight] if weight else [])
-    tr = pre.assemble(_label(train, label, anchor), keep).persist()
-    loss = "absolute" if settings.loss == "absolute" else "squared"
-    model = _gbt(settings, settings.max_iter, weight, loss).fit(tr)
-    best = settings.max_iter
-    curve = []
-    if val is not None:
-        va = pre.assemble(_label(val, label, anchor), keep)
-        if va.limit(1).count() > 0:
-            curve = list(model.evaluateEachIteration(va, "absolute"))
-            best = 1 + min(range(len(curve)), key=lambda i: (curve[i], i))
-    tr.unpersist()
-    return FittedModel(kind or ("boosted_trees_delta" if anchor else "boosted_trees"), pre, model, anchor,
-                       {"rounds": best, "val_curve": curve, "settings": settings.as_map()})
+    rows = boosting_rows(train, val, names, label, anchor, weight, use_all)
+    model = boost(rows, settings, kind)
+    rows.release()
+    return model
 
 
 def fit_linear(train: DataFrame, names: list[str], kind: str = "ridge", alpha: float = 1.0, l1_ratio: float = 0.5,
@@ -187,8 +255,7 @@ def fit_linear(train: DataFrame, names: list[str], kind: str = "ridge", alpha: f
     (1 - r)/2 |b|^2)), converted to MLlib's scaled objective with the label's
     population std and the row count."""
     med = train_medians(train, names)
-    imputed = train.select(*[F.coalesce(F.col(c).cast("double"), F.lit(med[c])).alias(c) for c in names],
-                           F.col(label), *([F.col(anchor)] if anchor and anchor not in names else []))
+    imputed = train.selectExpr(*[f"coalesce(CAST(`{c}` AS DOUBLE), {med[c]!r}D) AS `{c}`" for c in names])
     mean, std = train_moments(imputed, names)
     pre = Preprocess(names, med, mean, std)
     tr = pre.assemble(_label(train, label, anchor), ["_label"]).persist()
@@ -212,12 +279,14 @@ def fit_linear(train: DataFrame, names: list[str], kind: str = "ridge", alpha: f
 
 
 def fit_forest(train: DataFrame, names: list[str], num_trees: int = 300, min_leaf: int = 5,
-               label: str = "target", seed: int = 42, max_depth: int = 6) -> FittedModel:
+               label: str = "target", seed: int = 42) -> FittedModel:
+    """Random forest whose trees grow until a leaf would hold fewer than ``min_leaf`` rows
+    (or to depth 30, the deepest that MLlib builds)."""
     pre = Preprocess(names, train_medians(train, names))
     tr = pre.assemble(_label(train, label, None), ["_label"]).persist()
     rf = RandomForestRegressor(featuresCol=VEC, labelCol="_label", predictionCol="_raw", numTrees=num_trees,
                                minInstancesPerNode=min_leaf, featureSubsetStrategy="0.5", seed=seed,
-                               maxDepth=max_depth, subsamplingRate=1.0, bootstrap=True)
+                               maxDepth=30, subsamplingRate=1.0, bootstrap=True)
     model = rf.fit(tr)
     tr.unpersist()
     return FittedModel("random_forest", pre, model, None, {"num_trees": num_trees})

@@ -60,3 +60,11 @@ def walk_forward_folds(df: DataFrame, keys: list[str], order: str = "hour", sche
     ok = (F.col("_v") > 0) & (F.col("_f") > F.col("gap"))
     return x.withColumn("role", role).where(ok & F.col("role").isNotNull()) \
             .drop("_n", "_v", "_f")
+
+
+def hold_out_latest(rows: DataFrame, keys: list[str], order: str, share: float = 0.15) -> tuple[DataFrame, DataFrame]:
+    """Splits the rows of each series into the earlier ones and the latest ``share`` of them."""
+    w = Window.partitionBy(*keys)
+    x = rows.withColumn("_n", F.count(F.lit(1)).over(w)).withColumn("_q", F.row_number().over(w.orderBy(order)) - 1)
+    late = F.col("_q") >= F.floor(F.col("_n") * (1 - share))
+    return x.where(~late).drop("_n", "_q"), x.where(late).drop("_n", "_q")

@@ -12,14 +12,15 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import metrics
 from ..operators.features import family_names
-from ..operators.models import FittedModel, fit_boosted, fit_forest, fit_linear
-from ..operators.splits import chronological_split
+from ..operators.models import FittedModel, boost, boosting_rows, fit_boosted, fit_forest, fit_linear
+from ..operators.splits import hold_out_latest
 from ..sources import runlog, store
 from ..spec import DEFAULT_SPEC, ModelSettings, feature_names
 from . import backtest, base
@@ -86,7 +87,7 @@ def train_champion(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scored_metrics(preds, tf, [*KEYS, "split"])
     serving.write_bundle(spark, data_dir, model, tf, preds)
     runlog.log_metrics(spark, "train_champion", out.withColumn("model", F.lit(model.kind)),
-                       params={**SETTINGS.as_map(), "rounds": model.info.get("rounds")},
+                       params={**SETTINGS.as_map(), "rounds": model.info["rounds"], "scale": model.scale},
                        metric_cols=("n", "mae", "rmse", "r2", "mae_pct_range"))
     return out.select(*KEYS, "split", "n", "mae", "rmse", "r2", "mae_pct_range")
 
@@ -180,61 +181,53 @@ def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- walk-forward validation ----------------------------------------------
 
-def _fold_fit(folds: DataFrame, scheme: str, gap: int, fold: int, settings: ModelSettings,
-              names: list[str]) -> DataFrame:
-    """Fits the change model on one fold's train rows (the tail of those rows
-    decides early stopping) and scores the fold's validation rows."""
-    f = folds.where((F.col("scheme") == scheme) & (F.col("gap") == gap) & (F.col("fold") == fold))
-    tr = f.where(F.col("role") == "train")
-    from pyspark.sql import Window
-    w = Window.partitionBy(*KEYS)
-    tr = tr.withColumn("_tn", F.count(F.lit(1)).over(w)).withColumn("_tp", F.row_number().over(w.orderBy("p")) - 1)
-    stop = tr.where(F.col("_tp") >= F.floor(F.col("_tn") * 0.85))
-    fit_rows = tr.where(F.col("_tp") < F.floor(F.col("_tn") * 0.85))
-    m = fit_boosted(fit_rows, stop, names, settings, anchor=ANCHOR)
-    va = f.where(F.col("role") == "validation")
-    p = m.transform(va, [*KEYS, "scheme", "gap", "fold", "hour", "target"], out="predicted")
-    return p.withColumnRenamed("target", "actual")
-
-
-def fold_predictions(spark: SparkSession, data_dir: str, trials: list[ModelSettings], schemes=("expanding",),
-                     gaps=(3,), names: list[str] | None = None) -> DataFrame:
-    """Validation predictions of every (trial, scheme, gap, fold) fit, stored.
-
-    All fits of the request are submitted to one pool of driver threads, so
-    small fits overlap instead of queueing behind each other; each fit is a
-    distributed MLlib job.  The table is keyed by the settings, schemes, gaps
-    and features, so jobs asking for the same fits share them."""
-    names = names or feature_names(SPEC)
-    key = base._key(spark, data_dir, ["readings"], SPEC, trials=[asdict(t) for t in trials],
-                    schemes=list(schemes), gaps=list(gaps), names=names)
+def fold_predictions(spark: SparkSession, data_dir: str, trials: list[ModelSettings], scheme: str = "expanding",
+                     gap: int = 3) -> DataFrame:
+    """Validation predictions of the change model of every trial and fold, stored.
+
+    A fold's vectors are prepared once and serve all trials. The latest train rows choose
+    the number of rounds, then all train rows are fitted. The fits are submitted together,
+    so that small ones overlap; each is a distributed MLlib job."""
+    names = feature_names(SPEC)
+    key = base._key(spark, data_dir, ["readings"], SPEC, trials=[asdict(t) for t in trials], scheme=scheme, gap=gap)
+    held = []
 
     def build():
-        folds = backtest.fold_rows(spark, data_dir, schemes, gaps).persist()
-        cfgs = [r for r in folds.select("scheme", "gap", "fold").distinct().orderBy("scheme", "gap", "fold").collect()]
-        jobs = [lambda i=i, s=s, r=r: _fold_fit(folds, r["scheme"], r["gap"], r["fold"], s, names)
-                .withColumn("trial", F.lit(i).cast("int"))
-                for i, s in enumerate(trials) for r in cfgs]
-        parts = _parallel(jobs)
-        schema = "line_id string, scheme string, gap int, fold int, hour timestamp_ntz, actual double, " \
-                 "predicted double, trial int"
+        folds = backtest.fold_rows(spark, data_dir, (scheme,), (gap,)).persist()
+        held.append(folds)
+
+        def prepare(fold: int):
+            f = folds.where(F.col("fold") == fold)
+            early, late = hold_out_latest(f.where("role = 'train'"), KEYS, "p")
+            rows = boosting_rows(early, late, names, anchor=ANCHOR, use_all=True)
+            val = f.where("role = 'validation'").withColumn("_anchor", F.col(ANCHOR))
+            val = rows.pre.assemble(val.withColumn("actual", F.col("target")),
+                                    [*KEYS, "scheme", "gap", "fold", "hour", "actual", "_anchor"]).persist()
+            held.extend([rows.fit, rows.held_out, val])
+            return rows, val
+
+        numbers = sorted(r["fold"] for r in folds.select("fold").distinct().collect())
+        prepared = _parallel([lambda k=k: prepare(k) for k in numbers])
+        parts = _parallel([lambda i=i, t=t, rows=rows, val=val:
+                           boost(rows, t).score(val, "predicted").withColumn("trial", F.lit(i).cast("int"))
+                           for i, t in enumerate(trials) for rows, val in prepared])
         if not parts:
-            return spark.createDataFrame([], schema)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+            return spark.createDataFrame([], "line_id string, scheme string, gap int, fold int, hour timestamp_ntz, "
+                                             "actual double, predicted double, trial int")
+        return reduce(DataFrame.unionByName, parts)
 
     df, _ = store.stored(spark, "fold_predictions", key, build)
+    for table in held:
+        if table is not None:
+            table.unpersist()
     return df
 
 
 def cv_scores(spark: SparkSession, data_dir: str, schemes=("expanding",), gaps=(3,),
-              settings: ModelSettings = SETTINGS, names: list[str] | None = None,
-              trials: list[ModelSettings] | None = None) -> DataFrame:
+              trials: tuple[ModelSettings, ...] = (SETTINGS,)) -> DataFrame:
     """Per line, trial, scheme, gap and fold: n_train, n_val, n, mae, rmse, r2."""
-    trials = trials or [settings]
-    preds = fold_predictions(spark, data_dir, trials, schemes, gaps, names)
+    preds = reduce(DataFrame.unionByName, [fold_predictions(spark, data_dir, list(trials), scheme, gap)
+                                           for scheme in schemes for gap in gaps])
     folds = backtest.fold_rows(spark, data_dir, schemes, gaps)
     g = [*KEYS, "scheme", "gap", "fold"]
     counts = folds.groupBy(*g).agg(F.count_if(F.col("role") == "train").alias("n_train"),
@@ -271,8 +264,7 @@ def search_space(n_trials: int = 20, seed: int = 7) -> list[ModelSettings]:
                            min_instances_per_node=rnd.choice([2, 5, 10, 20]),
                            subsampling_rate=rnd.choice([0.6, 0.8, 1.0]),
                            feature_subset_strategy=rnd.choice(["all", "0.5", "0.8"]),
-                           min_info_gain=rnd.choice([0.0, 0.001, 0.01]),
-                           max_iter=20))
+                           min_info_gain=rnd.choice([0.0, 0.001, 0.01])))
     return out
 
 

@@ -12,10 +12,17 @@ import hashlib
 import json
 import tempfile
 from collections.abc import Callable
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-CODE_VERSION = "1"
+
+@cache
+def code_version() -> str:
+    """Hash of the package's source, so that tables stored by other code are not read."""
+    files = sorted(Path(__file__).parents[1].rglob("*.py"))
+    return hashlib.sha256(b"".join(f.read_bytes() for f in files)).hexdigest()
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -56,7 +63,7 @@ def _input_signature(spark: SparkSession, paths: list[str]) -> list:
 
 
 def fingerprint(spark: SparkSession, inputs: list[str], params: dict) -> str:
-    payload = json.dumps({"v": CODE_VERSION, "in": _input_signature(spark, inputs), "p": params},
+    payload = json.dumps({"v": code_version(), "in": _input_signature(spark, inputs), "p": params},
                          sort_keys=True, default=str)
     return hashlib.sha256(payload.encode()).hexdigest()[:16]
 

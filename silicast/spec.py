@@ -182,9 +182,9 @@ DEFAULT_SPEC = SeriesSpec()
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """Boosted-tree settings; rounds are kept small because each round is a Spark job."""
+    """Boosted-tree settings; ``max_iter`` is the first number of rounds tried, not a limit."""
 
-    max_iter: int = 30
+    max_iter: int = 10
     step_size: float = 0.1
     max_depth: int = 4
     min_instances_per_node: int = 5

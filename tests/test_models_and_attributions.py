@@ -11,7 +11,8 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import functions as F
 
 from silicast.operators.explain import TreeEnsemble
-from silicast.operators.models import VEC, FittedModel, Preprocess, fit_boosted
+from silicast.operators.models import VEC, FittedModel, Preprocess, fit_boosted, train_medians
+from silicast.operators.splits import hold_out_latest
 
 
 def _tree(rnd, depth, n_features, nid=0, cover=100.0, nodes=None):
@@ -106,7 +107,7 @@ def test_change_model_beats_persistence_on_planted_signal(spark):
     tr, va = df.where("t < 200"), df.where("t >= 200 and t < 250")
     te = df.where("t >= 250")
     from silicast.spec import ModelSettings
-    m = fit_boosted(tr, va, ["x1", "x2", "noise", "anchor"], ModelSettings(max_iter=40, max_depth=3),
+    m = fit_boosted(tr, va, ["x1", "x2", "noise", "anchor"], ModelSettings(step_size=0.3, max_depth=3),
                     anchor="anchor")
     p = m.transform(te, ["series_id", "t", "target", "anchor"])
     mae_model = p.select(F.avg(F.abs(F.col("target") - F.col("prediction")))).first()[0]
@@ -134,26 +135,43 @@ def test_gbt_attributions_add_up_to_predictions(spark, tmp_path_factory):
     assert imp["x1"] > imp["noise"]
 
 
-def test_early_stopped_prefix_equals_refit_with_best_rounds(spark):
+def test_boosted_model_equals_a_plain_fit_with_its_rounds_and_scale(spark):
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import GBTRegressor
     from silicast.spec import ModelSettings
     df = _planted(spark, n_series=1, hours=240)
     tr, va = df.where("t < 160"), df.where("t >= 160")
     names = ["x1", "x2", "noise", "anchor"]
-    s = ModelSettings(max_iter=12, max_depth=3, step_size=0.5)
-    m = fit_boosted(tr, va, names, s, anchor="anchor")
-    rounds = m.rounds
-    assert 1 <= rounds <= 12
-    got = {r.t: r.prediction for r in m.transform(va, ["t"]).collect()}
-    med = m.pre.medians
-    def assemble(d):
-        x = d.select("t", (F.col("target") - F.col("anchor")).alias("_label"), F.col("anchor").alias("_a"),
-                     *[F.coalesce(F.col(c).cast("double"), F.lit(med[c])).alias(c) for c in names])
-        return VectorAssembler(inputCols=names, outputCol="v", handleInvalid="keep").transform(x)
-    g = GBTRegressor(featuresCol="v", labelCol="_label", maxIter=rounds, stepSize=0.5, maxDepth=3,
-                     minInstancesPerNode=s.min_instances_per_node, seed=s.seed, maxBins=32)
-    ref = g.fit(assemble(tr)).transform(assemble(va))
-    want = {r.t: r.prediction + r._a for r in ref.collect()}
-    for t, p in want.items():
-        assert math.isclose(got[t], p, abs_tol=1e-9)
+    s = ModelSettings(max_iter=4, max_depth=3, step_size=0.5)
+    for use_all, fitted in ((False, tr), (True, df)):
+        m = fit_boosted(tr, va, names, s, anchor="anchor", use_all=use_all)
+        assert m.info["rounds"] >= 1 and 0 < m.scale <= 1
+        got = {r.t: r.prediction for r in m.transform(va, ["t"]).collect()}
+        assemble = VectorAssembler(inputCols=names, outputCol="v").transform
+        plain = GBTRegressor(featuresCol="v", labelCol="change", maxIter=m.info["rounds"], stepSize=0.5, maxDepth=3,
+                             minInstancesPerNode=s.min_instances_per_node, seed=s.seed)
+        ref = plain.fit(assemble(fitted.withColumn("change", F.col("target") - F.col("anchor")).coalesce(1)))
+        for r in ref.transform(assemble(va)).collect():
+            assert math.isclose(got[r.t], r.anchor + m.scale * r.prediction, abs_tol=1e-9)
+
+
+def test_change_model_falls_back_to_persistence(spark):
+    """Changes seen in training that never occur in the held-out rows are not predicted."""
+    from silicast.spec import ModelSettings
+    df = _planted(spark, n_series=1, hours=120)
+    still = df.where("t >= 80").withColumn("target", F.col("anchor"))
+    m = fit_boosted(df.where("t < 80"), still, ["x1", "x2"], ModelSettings(max_iter=3, max_depth=2), anchor="anchor")
+    assert m.info["rounds"] == 0
+    assert all(r.prediction == r.anchor for r in m.transform(df, ["anchor"]).collect())
+
+
+def test_train_medians_skip_nulls(spark):
+    df = spark.createDataFrame([(1.0, None), (9.0, None), (2.0, None), (None, None)], "flow double, level double")
+    assert train_medians(df, ["flow", "level"]) == {"flow": 2.0, "level": 0.0}
+
+
+def test_latest_rows_of_each_series_are_held_out(spark):
+    df = spark.createDataFrame([(k, t) for k, n in (("a", 20), ("b", 1)) for t in range(n)], "k string, t int")
+    early, late = hold_out_latest(df, ["k"], "t")
+    assert sorted(map(tuple, late.collect())) == [("a", 17), ("a", 18), ("a", 19), ("b", 0)]
+    assert early.count() == 17
