@@ -2,35 +2,21 @@
 
 from __future__ import annotations
 
-import re
-from functools import lru_cache
+import string
 
 import numpy as np
 import xxhash
 
-from silicast.llm.common import Memo
-
-MARKS = re.compile(rb"[!-/:-@\[-`{-~]+")
-
-
-@lru_cache(maxsize=1)
-def _words() -> Memo:
-    return Memo(xxhash.xxh64_intdigest, limit=600_000)
-
-
-@lru_cache(maxsize=1)
-def _bare_words() -> Memo:
-    return Memo(lambda word: xxhash.xxh64_intdigest(bare.decode().lower()) if (bare := MARKS.sub(b"", word)) else 0, limit=600_000)
+MARKS = string.punctuation.encode()
 
 
 def word_hashes(text: str | None, marks: bool = True) -> np.ndarray:
     """A hash for each word of a text: what lies between blanks and the control characters 9
     to 13, with A-Z lower-cased. Without ``marks``, all letters are lower-cased, ASCII
     punctuation is left out of the words, and words of nothing else out of the text."""
-    words = text.encode().lower().split() if text else []
-    known = _words() if marks else _bare_words()
-    hashes = np.fromiter(map(known.__getitem__, words), dtype=np.uint64, count=len(words))
-    return hashes if marks else hashes[hashes != 0]
+    text = text or ""
+    words = (text.encode().lower() if marks else text.lower().encode().translate(None, MARKS)).split()
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64, count=len(words))
 
 
 def ngrams(words: np.ndarray, width: int) -> np.ndarray:
