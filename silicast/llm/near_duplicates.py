@@ -11,6 +11,7 @@ each copy, not one for each pair."""
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,8 @@ from silicast.llm.shingles import shingle_set
 SKETCH = 64
 #: Standard deviations by which a sketch may understate a similarity.
 MARGIN = 5
+#: Full shingle sets that a task holds at a time.
+ROWS_AT_ONCE = 1000
 
 
 def least_overlap(similarity: float) -> tuple[int, int]:
@@ -79,9 +82,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, key: str
 
     @F.pandas_udf("n_shingles long, set_id long, sketch array<long>")
     def sketched(texts: pd.Series) -> pd.DataFrame:
-        sets = [shingle_set(value, width) for value in texts]
-        return pd.DataFrame({"n_shingles": [len(x) for x in sets], "sketch": [x[:SKETCH] for x in sets],
-                             "set_id": [_set_id(x) for x in sets]})
+        sets = (shingle_set(value, width) for value in texts)
+        return pd.DataFrame([(len(x), _set_id(x), x[:SKETCH].copy()) for x in sets], columns=["n_shingles", "set_id", "sketch"])
 
     rows = written(docs.select(F.col(key).alias("key"), sketched(F.col(text)).alias("s")).select("key", "s.*"), "sketches")
     first = rows.where("n_shingles > 0 AND key IS NOT NULL").groupBy("set_id").agg(F.min("key").alias("key"))
@@ -101,14 +103,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, key: str
     to_heads = written(entries.join(heads, "value").select(F.col("head.set_id").alias("a"), F.col("set_id").alias("b"))
                        .where("a != b").distinct(), "head-pairs")
 
-    @F.pandas_udf("own_id long, shingles array<long>")
-    def full_set(texts: pd.Series) -> pd.DataFrame:
-        sets = [shingle_set(value, width) for value in texts]
-        return pd.DataFrame({"own_id": [_set_id(x) for x in sets], "shingles": sets})
+    def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch[start:start + ROWS_AT_ONCE]
+                sets = pd.DataFrame({"set_id": part["set_id"], "shingles": [shingle_set(value, width) for value in part["text"]]})
+                yield sets[sets["shingles"].map(_set_id) == sets["set_id"]]
 
     wanted = lists.join(to_heads.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "set_id", "left_semi").select("key", "set_id")
-    full = written(docs.select(F.col(key).alias("key"), F.col(text).alias("_text")).join(wanted, "key")
-                   .select("set_id", full_set("_text").alias("s")).where("set_id = s.own_id").select("set_id", "s.shingles"), "shingle-sets")
+    full = written(docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(wanted, "key")
+                   .select("set_id", "text").mapInPandas(full_sets, "set_id long, shingles array<long>"), "shingle-sets")
     links = written(_confirmed(to_heads, full, percent), "head-links")
     grouped = components(links)
 
