@@ -10,7 +10,6 @@ slot and one piece of one shard, however many documents there are."""
 from __future__ import annotations
 
 import io
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -32,43 +31,6 @@ KEYS_PER_BUCKET = 50_000
 #: Bits for each key still without a slot, at each level of the hash.
 SPARSITY = 2
 
-WORD_START = re.compile(r" (?=\S)")
-WIDE_GAP = re.compile(r" (?:\s|\Z)")
-
-
-def _words(text: str) -> list[str]:
-    """The text cut before each space that a word follows. No token spans such a place,
-    so the words can be encoded one by one. The space itself is left out."""
-    return WORD_START.split(text) if WIDE_GAP.search(text) else text.split(" ")
-
-
-class Encoder:
-    """Encodes whole texts. The ids of the words met lately are kept, as bytes; the new words of
-    a text go to the tokenizer together."""
-
-    def __init__(self, path: str, limit: int = 800_000):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
-        self.limit = limit
-        self.kind = id_type(self.tokenizer)
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, dtype=self.kind).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, text: str | None) -> bytes:
-        """Ids of a whole text, little-endian."""
-        if not text:
-            return b""
-        first, *words = _words(text)
-        if len(self.known) > self.limit:
-            self.known.clear()
-        known = self.known
-        if new := list(set(words).difference(known)):
-            known.update(zip(new, self._ids([f" {word}" for word in new])))
-        return b"".join([*self._ids([first]), *map(known.__getitem__, words)])
-
 
 def id_type(tokenizer: Tokenizer) -> str:
     """Ids are stored in two bytes each if the vocabulary allows it, else in four."""
@@ -76,9 +38,20 @@ def id_type(tokenizer: Tokenizer) -> str:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
-    """The encoder of a tokenizer file, one in each Python process."""
-    return Encoder(path)
+def encoder(path: str) -> Tokenizer:
+    """The tokenizer of a file, for whole texts, loaded once in each Python process."""
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def encode(text: str | None, tokenizer_path: str, kind: str) -> bytes:
+    """Ids of a whole text, little-endian."""
+    if not text:
+        return b""
+    coded, = encoder(tokenizer_path).encode_batch_fast([text], add_special_tokens=False)
+    return np.array(coded.ids, dtype=kind).tobytes()
 
 
 def _slots(low: np.ndarray, high: np.ndarray, level: int, size: int) -> np.ndarray:
@@ -166,7 +139,7 @@ def write_ids(docs: DataFrame, folder: str, tokenizer_path: str, key: str = "doc
             for value, content in zip(batch["key"], batch["text"]):
                 copy = copy + 1 if position and value == last else 0
                 last = value
-                ids = encoder(tokenizer_path).encode(content) + end
+                ids = encode(content, tokenizer_path, kind_of_id) + end
                 file.write(ids)
                 rows.append((value, copy, context.partitionId(), name, position, len(ids) // width))
                 position += len(ids) // width
