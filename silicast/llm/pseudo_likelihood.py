@@ -1,10 +1,12 @@
 """Language-model scores of documents: masked pseudo-likelihood.
 
 A small network sees the two words before and the two words after a place and predicts the
-word there. A document's score is the sum of the log-probabilities of all its words, each
-given its neighbours. Frequent words are classes of their own; the others share classes by
-their last letters. The network is trained on the whole corpus: in each round every task
-trains a copy on its documents, and the copies are averaged by the words they have seen."""
+word there, in two factors: the network gives the probability of the word's class, and the
+corpus the word's share of all words of that class. Frequent words are classes of their own;
+the others share classes by their last letters. A document's score is the sum of the
+log-probabilities of all its words, each given its neighbours. The network is trained on the
+whole corpus: in each round every task trains a copy on its documents, and the copies are
+averaged by the words they have seen."""
 
 from __future__ import annotations
 
@@ -25,6 +27,8 @@ FREQUENT, ENDINGS = 95, 32
 #: Class 0 stands for what lies before and after a text.
 CLASSES = 1 + FREQUENT + ENDINGS
 WIDTH, NEIGHBOURS = 16, (-2, -1, 1, 2)
+#: Most frequent words, whose counts every task holds. Those of all others are joined.
+COMMON = 20_000
 #: Rounds of averaging; each round trains on another share of the documents.
 ROUNDS = 3
 BATCH, RATE = 1024, 0.1
@@ -54,27 +58,59 @@ def word_counts(docs: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("count").alias("count")))
 
 
+def class_totals(counts: DataFrame, frequent: list[str]) -> np.ndarray:
+    """Words of the corpus in each class, repeated ones too; 1 for each frequent word's own class."""
+    ending = (F.crc32(F.encode(F.right("word", F.lit(2)), "UTF-8")) % ENDINGS).cast("int")
+    totals = np.ones(CLASSES)
+    for row in counts.where(~F.col("word").isin(frequent)).groupBy(ending.alias("ending")).agg(F.sum("count").alias("total")).collect():
+        totals[1 + FREQUENT + row.ending] = row.total
+    return totals
+
+
 @lru_cache(maxsize=1)
-def _classes(frequent: tuple[str, ...]) -> Memo:
-    number = {word: i for i, word in enumerate(frequent, 1)}
+def _codes(common: tuple[str, ...]) -> Memo:
+    """For each chunk of text the number of its word among the common ones, or their number
+    plus its class, or -1 if it holds no word."""
+    number = {word: i for i, word in enumerate(common)}
 
-    def word_class(chunk: str) -> int:
+    def code(chunk: str) -> int:
         word = MARKS.sub("", chunk).lower()
-        return number.get(word) or (1 + FREQUENT + zlib.crc32(word[-2:].encode()) % ENDINGS if word else -1)
+        return number.get(word, len(common) + word_class(word)) if word else -1
+
+    return Memo(code, limit=600_000)
+
 
-    return Memo(word_class, limit=600_000)
+def word_class(word: str) -> int:
+    """The class of a word that isn't frequent."""
+    return 1 + FREQUENT + zlib.crc32(word[-2:].encode()) % ENDINGS
 
 
-def to_classes(docs: DataFrame, frequent: tuple[str, ...], key: str, text: str) -> DataFrame:
-    """key and classes, one number for each word of the text."""
+def to_classes(docs: DataFrame, counts: DataFrame, key: str, text: str) -> DataFrame:
+    """key, row (a number), classes, one number for each word of the text, share, the sum of
+    the words' log-shares of their classes, and rare, the words whose log-count ``share`` lacks."""
+    common = counts.orderBy(F.desc("count"), "word").limit(COMMON).toPandas()
+    words = common["word"].tolist()
+    totals = class_totals(counts, words[:FREQUENT])
+    own = np.array([*range(1, 1 + len(words[:FREQUENT])), *map(word_class, words[FREQUENT:])], dtype=np.int64)
+    logs = np.log(common["count"].to_numpy(dtype=float) / totals[own])
+    logs[:FREQUENT] = 0
+    # After the common words stand the classes, for words of which only the class is known here.
+    shared = docs.sparkSession.sparkContext.broadcast((tuple(words), np.r_[own, np.arange(CLASSES)].astype(np.uint8), np.r_[logs, -np.log(totals)]))
 
-    @F.pandas_udf("binary")
-    def classes(texts: pd.Series) -> pd.Series:
-        known = _classes(frequent)
-        numbers = (np.array([known[x] for x in (value or "").split()], dtype=np.int16) for value in texts)
-        return pd.Series([x[x >= 0].astype(np.uint8).tobytes() for x in numbers])
+    @F.pandas_udf("classes binary, share double, rare array<string>")
+    def classes(texts: pd.Series) -> pd.DataFrame:
+        common, of_code, log_share = shared.value
+        known, rows = _codes(common), []
+        for value in texts:
+            chunks = (value or "").split()
+            codes = np.fromiter(map(known.__getitem__, chunks), dtype=np.int64, count=len(chunks))
+            rare = [MARKS.sub("", chunks[i]).lower() for i in np.flatnonzero(codes >= len(common))]
+            codes = codes[codes >= 0]
+            rows.append((of_code[codes].tobytes(), log_share[codes].sum(), rare))
+        return pd.DataFrame(rows, columns=["classes", "share", "rare"])
 
-    return docs.select(F.col(key).alias("key"), classes(F.col(text)).alias("classes"))
+    return (docs.select(F.col(key).alias("key"), F.monotonically_increasing_id().alias("row"), classes(F.col(text)).alias("c"))
+            .select("key", "row", "c.*"))
 
 
 class WindowNetwork:
@@ -176,9 +212,8 @@ def score(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame
     """Trains on all documents and scores each: key, n_words, log_likelihood, the sum over all
     words, and mean_log_likelihood. Texts that are null or without words have a sum of 0 and
     a null mean. Every row is scored, repeated ones too."""
-    counts = word_counts(docs.select(F.col(text).alias("text")))
-    frequent = tuple(row.word for row in counts.orderBy(F.desc("count"), "word").limit(FREQUENT).collect())
-    corpus = written(to_classes(docs, frequent, key, text), "word-classes")
+    counts = written(word_counts(docs.select(F.col(text).alias("text"))), "word-counts")
+    corpus = written(to_classes(docs, counts, key, text), "word-classes")
     shared = docs.sparkSession.sparkContext.broadcast(train(corpus).weights)
 
     @F.pandas_udf("double")
@@ -191,8 +226,13 @@ def score(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame
             sums.append(total[ends] - total[ends - sizes])
         return pd.Series(np.concatenate(sums) if sums else [], dtype=float)
 
+    # The logarithm of a count of 1 is 0, so words met once need no partner.
+    rare = (corpus.select("row", F.explode("rare").alias("word")).join(counts.where("count > 1"), "word")
+            .groupBy("row").agg(F.sum(F.log("count")).alias("rare_share")))
     words = F.octet_length("classes").cast("long")
-    return (corpus.select(F.col("key").alias(key), words.alias("n_words"), likelihood("classes").alias("log_likelihood"))
+    total = F.col("of_classes") + F.col("share") + F.coalesce("rare_share", F.lit(0.0))
+    return (corpus.select("key", "row", "share", words.alias("n_words"), likelihood("classes").alias("of_classes")).join(rare, "row", "left")
+            .select(F.col("key").alias(key), "n_words", total.alias("log_likelihood"))
             .withColumn("mean_log_likelihood", F.expr("log_likelihood / nullif(n_words, 0)")))
 
 

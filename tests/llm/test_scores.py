@@ -31,6 +31,18 @@ def test_regular_text_is_likelier_than_shuffled(spark):
     assert scores[301].log_likelihood == scores[302].log_likelihood == 0 and scores[301].mean_log_likelihood is None
 
 
+def test_rare_words_are_less_likely_than_common_ones_of_their_class(spark):
+    # Made-up words. All end alike, so they share a class; the first 95 by count have their own.
+    frequent = " ".join(f"{a}{b}" for a in "bcdfghjklm" for b in WORDS[:10])
+    filler = [" ".join(f"w{i}ing" for i in range(start, start + 500)) for start in range(0, 25_000, 500)]
+    probes = [f"{WORDS[0]} {word} {WORDS[1]}" for word in ("going", "zzgoing", "zzzgoing")]
+    docs = [*probes, probes[1], "going " * 499, *[frequent] * 600, *filler, *filler[:44]]
+    rows = {r.doc_id: r for r in pseudo_likelihood.score(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")).collect()}
+    likelihood = [rows[i].log_likelihood for i in range(4)]
+    assert len(rows) == len(docs) and likelihood[1] == likelihood[3]
+    assert np.allclose([likelihood[0] - likelihood[2], likelihood[1] - likelihood[2]], np.log([500, 2]), atol=1e-4)
+
+
 def test_neighbours_reach_nine_tenths_of_brute_force(spark):
     random_ = np.random.default_rng(4)
     vectors = random_.normal(size=(3_000, 24)) * random_.uniform(0.5, 2, (3_000, 1))
