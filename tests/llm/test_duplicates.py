@@ -58,3 +58,18 @@ def test_edited_test_items_are_found(spark):
     leaks = decontamination.contaminated(spark.createDataFrame(docs, "doc_id long, text string"),
                                          spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
     assert {(r.doc_id, r.item_id) for r in leaks} == {(1, 1), (2, 2), (5, 1)} and len(leaks) == 3
+
+
+def _leaks(spark, docs, items):
+    tables = [spark.createDataFrame(list(enumerate(texts)), f"{key} long, text string") for key, texts in (("doc_id", docs), ("item_id", items))]
+    return {(r.doc_id, r.item_id): r.score for r in decontamination.contaminated(*tables).collect()}
+
+
+def test_exact_copies_do_not_hide_an_edited_one(spark):
+    rng = random.Random(10)
+    item = _text(rng, 40)
+    words = item.split()
+    for place in (6, 13, 20, 26, 33):
+        words[place] = "changed"
+    found = _leaks(spark, [*[f"{_text(rng, 60)} {item}"] * 3, f"{_text(rng, 60)} {' '.join(words)} {_text(rng, 60)}", _text(rng, 200)], [item])
+    assert set(found) == {(i, 0) for i in range(4)} and found[3, 0] >= 0.81
