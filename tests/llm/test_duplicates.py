@@ -73,3 +73,13 @@ def test_exact_copies_do_not_hide_an_edited_one(spark):
         words[place] = "changed"
     found = _leaks(spark, [*[f"{_text(rng, 60)} {item}"] * 3, f"{_text(rng, 60)} {' '.join(words)} {_text(rng, 60)}", _text(rng, 200)], [item])
     assert set(found) == {(i, 0) for i in range(4)} and found[3, 0] >= 0.81
+
+
+def test_copies_without_a_long_unchanged_run_are_found(spark):
+    rng = random.Random(11)
+    item, short = _text(rng, 40), _text(rng, 9)
+    fifth = " ".join("changed" if i % 5 == 4 else word for i, word in enumerate(item.split()))
+    longer = " ".join(f"{word} new" if i % 3 == 2 else word for i, word in enumerate(item.split()))
+    middle = " ".join("changed" if i == 4 else word for i, word in enumerate(short.split()))
+    found = _leaks(spark, [f"{_text(rng, 60)} {text} {_text(rng, 60)}" for text in (fifth, longer, middle, "")], [item, short])
+    assert set(found) == {(0, 0), (1, 0), (2, 1)} and found[2, 1] >= 0.83
