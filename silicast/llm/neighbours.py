@@ -3,7 +3,9 @@
 Each of many random lines puts the vectors in an order of their own. A query opens a window
 around its place on every line; a vector inside the window collides with it. Near vectors
 collide on most lines, so those over a number of collisions are compared exactly. A query
-that finds too few widens all its windows, which takes no new index (virtual rehashing)."""
+that finds too few widens all its windows, which takes no new index (virtual rehashing).
+Vectors of similar length form a band with its own windows, so that a few long ones do not
+crowd the others together."""
 
 from __future__ import annotations
 
@@ -19,7 +21,9 @@ LINES = 192
 COLLISIONS = 0.6
 #: Half the first window, for vectors of length 1, and its growth at each widening.
 WINDOW, WIDENING = 1.05, 1.12
-#: Vectors that a query compares at least: this share of a block.
+#: The longest vector of a band over the shortest, at most.
+BAND = 1.1
+#: Vectors that a query compares at least: this share of each band of a block.
 LEAST_SHARE = 0.1
 #: Queries that are searched for in one pass over the vectors.
 QUERIES_PER_PASS = 20_000
@@ -52,6 +56,20 @@ def candidates(vectors: np.ndarray, queries: np.ndarray, lines: np.ndarray, leas
     return chosen
 
 
+def bands(rows: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The row numbers of each band of similar length, and its rows with the longest scaled to
+    length 1 and a last component that evens out the others."""
+    largest = np.abs(rows).max(axis=1)
+    lengths = largest * np.linalg.norm(rows / largest[:, None], axis=1)
+    band = np.floor(np.log(lengths.max() / lengths) / np.log(BAND) + 1e-6)
+    found = []
+    for number in np.unique(band):
+        members = np.flatnonzero(band == number)
+        scaled = rows[members] / lengths[members].max()
+        found.append((members, np.c_[scaled, np.sqrt(np.maximum(0, 1 - (scaled ** 2).sum(axis=1)))]))
+    return found
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """The k vectors with the largest inner product found for each query, itself left out:
     query_id, rank from 1, the key and score, the inner product in double precision. Ties go
@@ -69,13 +87,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec
                 .where(F.col("key").isNotNull() & finite & F.exists("v", lambda x: x != 0)))
 
     base, asked = sound(vectors), sound(queries)
-    length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x))
-    longest, count = base.agg(F.max(length)).first()[0], asked.count()
-    passes = count // QUERIES_PER_PASS + 1
+    passes = asked.count() // QUERIES_PER_PASS + 1
     kind = base.schema["key"].dataType.simpleString()
     schema = f"query_id {kind}, key {kind}, score double"
     found = spark.createDataFrame([], schema)
-    for number in range(passes if longest else 0):
+    for number in range(passes):
         block = asked.where(F.pmod(F.xxhash64("key"), F.lit(passes)) == number).toPandas()
         if block.empty:
             continue
@@ -89,12 +105,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec
                 if batch.empty:
                     continue
                 keys, rows = batch["key"].to_numpy(), np.stack(batch["v"])
-                scaled = rows / longest
-                even = np.c_[scaled, np.sqrt(np.maximum(0, 1 - (scaled ** 2).sum(axis=1)))]
-                least = min(len(rows), max(10 * k, int(LEAST_SHARE * len(rows))))
+                alike = bands(rows)
                 for start in range(0, len(asked), 256):
                     part = slice(start, start + 256)
-                    chosen = candidates(even, unit[part], lines, least)
+                    chosen = np.ones((len(unit[part]), len(rows)), dtype=bool)
+                    for members, even in alike:
+                        least = max(10 * k, int(LEAST_SHARE * len(members)))
+                        if least < len(members):
+                            chosen[:, members] = candidates(even, unit[part], lines, least)
                     chosen &= keys != names[part][:, None]
                     rough = np.where(chosen, asked[part] @ rows.T, -np.inf)
                     yield pd.concat([_best(name, query, keys, rows, row, k) for name, query, row in zip(names[part], asked[part], rough)])

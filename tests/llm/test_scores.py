@@ -60,6 +60,20 @@ def test_neighbours_reach_nine_tenths_of_brute_force(spark):
     assert hits >= 0.9 * 300 and found["query_id"].nunique() == 30
 
 
+def test_a_few_long_vectors_do_not_hide_neighbours(spark):
+    random_ = np.random.default_rng(6)
+    vectors = random_.normal(size=(2_000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[:3] *= 5
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>").coalesce(1)
+    found = neighbours.nearest(table, table.where("vec_id % 10 = 5"), k=20).toPandas()
+    products = vectors @ vectors.T
+    np.fill_diagonal(products, -np.inf)
+    best = np.argsort(-products, axis=1)[:, :20]
+    hits = sum(len(set(best[query]) & set(group["vec_id"])) for query, group in found.groupby("query_id"))
+    assert hits >= 0.9 * 200 * 20
+
+
 def test_findings_reach_all_paths_and_the_ledger_saves_scans(spark):
     key = "Token = 'abcdefghijkl12'"
     rows = [("a", key), ("b", f"x AKIA{'Q' * 14} {'0f' * 8}"), ("c", key), ("d", None), (None, "secret: short"), ("a", key)]
