@@ -90,7 +90,7 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, key: str = "doc_id",
     lines = _lines(docs, key, text)
     index, probes = segment_keys(F.col("line"), F.col("length"), edits)
     keys = {f"k{i}": column for i, column in enumerate(index + probes)}
-    letters = reduce(lambda x, y: x * 1024 + y, [(F.col("length") - F.length(F.replace("line", F.lit(x)))).cast("long") % 1024 for x in LETTERS])
+    letters = reduce(lambda x, y: x * 1024 + y, [F.least(F.col("length") - F.length(F.replace("line", F.lit(x))), F.lit(1023)).cast("long") for x in LETTERS])
     place = F.struct("key", "number")
     kinds = written(lines.withColumns(keys | {"letters": letters}).groupBy("h1", "h2").agg(
         F.min(place).alias("first"), F.count("*").alias("copies"), *[F.first(x).alias(x) for x in [*keys, "letters"]]), "distinct-lines")

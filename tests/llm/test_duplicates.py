@@ -50,6 +50,12 @@ def test_repeated_lines_go_and_the_first_stays(spark):
     assert {r.doc_id: (r.text, r.removed_lines) for r in rows} == {1: (docs[0][1], 0), 2: ("short", 2), 3: (None, 0), 4: ("", 0), 5: (docs[4][1], 0)}
 
 
+def test_very_long_lines_are_compared_too(spark):
+    line = "Heading " + "e" * 1_022
+    docs = spark.createDataFrame([(1, line), (2, line + "e")], "doc_id long, text string")
+    assert [r.doc_id for r in line_dedup.repeated_lines(docs).collect()] == [2]
+
+
 def test_edited_test_items_are_found(spark):
     rng = random.Random(9)
     items = [_text(rng, 40) for _ in range(5)] + [None, "too short"]
