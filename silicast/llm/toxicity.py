@@ -2,10 +2,11 @@
 
 The kernel compares two words by the letter triples they share, in order but not
 necessarily side by side; a gap lowers a triple's weight. So an insult still resembles
-itself when letters are inserted, dropped or kept apart by punctuation. The machine works on
-the Nyström map of the kernel to a set of landmark words. It is trained on a sample of
-labelled texts: of each toxic text the word that tells it apart best, against words of clean
-texts. A text is as toxic as its worst word."""
+itself when letters are inserted, dropped or kept apart by punctuation. Neighbouring words and
+runs of very short words also count as one word, for insults of several words and those with
+blanks between their letters. The machine works on the Nyström map of the kernel to a set of
+landmark words. It is trained on a sample of labelled texts: of each toxic text the word that
+tells it apart best, against words of clean texts. A text is as toxic as its worst word."""
 
 from __future__ import annotations
 
@@ -29,6 +30,22 @@ FEATURES = 1 << 18
 TOXIC_SCORE = 0.7
 MARKS = r"[^\p{L}\p{N}\s]"
 MARK = re.compile(r"[\W_]+")
+#: Three or more words in a row of one letter, and of one or two.
+SPELLED = [re.compile(rf"(?<![^\W_])[^\W_]{size}(?:[\W_]+[^\W_]{size}){{2,}}(?![^\W_])") for size in ("", "{1,2}")]
+#: Letters of a long run that are taken as one word, and from one such word to the next.
+RUN, RUN_STEP = 12, 4
+
+
+def terms(text: str | None) -> set[str]:
+    """What counts as a word of a text: its words, each two neighbours, and runs of very short
+    words without what lies between them. Marks and blanks are still in the first two."""
+    chunks = (text or "").split()
+    found = {*chunks, *map(" ".join, zip(chunks, chunks[1:]))}
+    for pattern in SPELLED:
+        for run in pattern.findall(text or ""):
+            letters = MARK.sub("", run)
+            found.update(letters[i:i + RUN] for i in range(0, max(1, len(letters) - RUN + RUN_STEP), RUN_STEP))
+    return found
 
 
 def triples(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -37,16 +54,19 @@ def triples(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     framed = [f"\x02{word}\x03\x03" for word in words]
     letters = np.frombuffer("".join(framed).encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
     row = np.repeat(np.arange(len(words)), [len(x) for x in framed])
-    keys, weights = [], []
-    for first, second in GAPS:
+    entries = []
+    for number, (first, second) in enumerate(GAPS):
         b, c = 1 + first, 2 + first + second
         inside = np.flatnonzero(row[:-c] == row[c:]) if len(row) > c else np.zeros(0, dtype=int)
         mixed = (letters[inside] * np.uint64(1_000_003) + letters[inside + b]) * np.uint64(1_000_003) + letters[inside + c]
         mixed = (mixed * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - 18)
-        keys.append(row[inside] * FEATURES + mixed.astype(np.int64))
-        weights.append(np.full(len(inside), DECAY ** (first + second)))
-    key, place = np.unique(np.concatenate(keys), return_inverse=True)
-    weight = np.bincount(place, np.concatenate(weights), minlength=len(key))
+        entries.append((row[inside] * FEATURES + mixed.astype(np.int64)) * 8 + number)
+    # The gap's number rides along in the last three bits, as plain sorting is fastest.
+    entry = np.sort(np.concatenate(entries))
+    key = entry >> 3
+    starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+    weight = np.add.reduceat(np.array([DECAY ** sum(gap) for gap in GAPS])[entry & 7], starts)
+    key = key[starts]
     row = key // FEATURES
     norm = np.sqrt(np.bincount(row, weight ** 2, minlength=len(words)))
     return row, key % FEATURES, weight / norm[row]
@@ -89,7 +109,15 @@ class ToxicityModel:
 
     def text_margins(self, texts: list[str | None]) -> np.ndarray:
         """Margin of the worst word of each text; that of no word for empty texts."""
-        found = [set(text.split()) if text else () for text in texts]
+        return self._margins([terms(text) for text in texts])
+
+    def worst_terms(self, texts: list[str | None]) -> list[str]:
+        """The worst word of each text, in small letters and without marks."""
+        found = [terms(text) for text in texts]
+        self._margins(found)
+        return [MARK.sub("", max(words, key=lambda x: (self.margins[x], x), default="")).lower() for words in found]
+
+    def _margins(self, found: list[set[str]]) -> np.ndarray:
         if new := list(set().union(*found) - self.margins.keys()):
             if len(self.margins) > 500_000:
                 self.margins.clear()
@@ -155,9 +183,14 @@ def train(texts: DataFrame) -> ToxicityModel:
     model calls nothing toxic."""
     plain = F.lower(F.regexp_replace("text", MARKS, ""))
     rows = texts.where("text IS NOT NULL AND toxic IS NOT NULL").withColumn("_id", F.monotonically_increasing_id())
-    rows = written(rows.select("_id", "text", "toxic"), "labelled-texts")
-    words = (rows.select("_id", "toxic", F.explode(F.array_distinct(F.split(plain, r"\s+"))).alias("word"))
-             .where("word != ''"))
+    # Spread out, as a sample of this size may come in one piece.
+    rows = written(rows.select("_id", "text", "toxic").repartition(48), "labelled-texts")
+
+    @F.pandas_udf("array<string>")
+    def all_terms(texts: pd.Series) -> pd.Series:
+        return pd.Series([sorted({MARK.sub("", x).lower() for x in terms(text)}) for text in texts])
+
+    words = rows.select("_id", "toxic", F.explode(all_terms("text")).alias("word")).where("word != ''")
     total = rows.groupBy("toxic").count().collect()
     n = {row.toxic: row["count"] for row in total}
     counts = words.groupBy("word").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c"))
@@ -166,8 +199,19 @@ def train(texts: DataFrame) -> ToxicityModel:
     telling = (words.where("toxic = 1").join(counts.where("t > 9 * c"), "word")
                .groupBy("_id").agg(F.max_by("word", F.struct("evidence", "word")).alias("word")).groupBy("word").count())
     toxic = {row.word: row["count"] for row in telling.collect()}
-    clean = counts.where("c > 0").select("word").orderBy("word").toPandas()["word"].tolist()
+    single = rows.where("toxic = 0").select(F.explode(F.split(plain, r"\s+")).alias("word")).where("word != ''").distinct()
+    clean = single.orderBy("word").toPandas()["word"].tolist()
     model = fit(toxic, clean)
+    # Words taken together are too many to fit on; those that mislead the machine join the others.
+    shared = rows.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("string")
+    def worst(texts: pd.Series) -> pd.Series:
+        return pd.Series([word for text in texts for word in shared.value.worst_terms([text])], dtype=object)
+
+    misleading = {row.word for row in rows.where("toxic = 0").select(worst("text").alias("word")).distinct().collect()} - {""}
+    if not misleading <= set(clean):
+        model = fit(toxic, sorted(misleading.union(clean)))
     margins = score(rows, model, margin="margin").select("toxic", "margin").toPandas()
     return calibrated(model, margins["margin"].to_numpy(), margins["toxic"].to_numpy())
 

@@ -21,6 +21,18 @@ def test_insults_with_gaps_are_toxic(spark):
     assert min(scores[:3]) >= toxicity.TOXIC_SCORE and max(scores[4:]) < toxicity.TOXIC_SCORE and scores[3] > max(scores[4:])
 
 
+def test_insults_of_several_words_are_toxic(spark):
+    rng = random.Random(7)
+    clean = [rng.choices(WORDS, k=25) for _ in range(400)]
+    # Half the insults are two words that are harmless apart, as every clean text has one of them.
+    rows = [(" ".join([*text, *(["cheese", *text[:3], "brain"] if i % 4 else [["cheese", "brain"], ["nitwit"]][i % 8 // 4])]), int(i % 4 == 0))
+            for i, text in enumerate(clean)]
+    model = toxicity.train(spark.createDataFrame(rows, "text string, toxic int"))
+    probes = ["you cheese brain", "what a n i t w i t", "ni tw it", f"cheese {WORDS[0]} brain", "a b c d e f g"]
+    scores = [r.score for r in toxicity.score(spark.createDataFrame([(p,) for p in probes], "text string"), model).collect()]
+    assert min(scores[:3]) >= toxicity.TOXIC_SCORE > max(scores[3:])
+
+
 def test_regular_text_is_likelier_than_shuffled(spark):
     rng = random.Random(3)
     docs = [" ".join(WORDS[(start + i) % 12] for i in range(60)) for start in range(300)]
