@@ -1,10 +1,11 @@
 """Model training, comparison and walk-forward validation jobs.
 
-One pooled model serves every line (lines share the feature definitions and
-the physics); metrics are per line.  The champion - a boosted-tree change
+Walk-forward fits are made for each line on its own rows. Elsewhere one pooled
+model serves every line (lines share the feature definitions and the physics);
+metrics are per line.  The champion - a boosted-tree change
 model stopped early on validation error - is fitted once per input and stored
 in the shared folder with its feature order, so every scoring job reloads it.
-Independent fits (folds, trials, variants) are submitted concurrently from
+Independent pooled fits are submitted concurrently from
 driver threads; each fit is itself a distributed MLlib job.
 """
 
@@ -12,15 +13,14 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, replace
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import metrics
 from ..operators.features import family_names
-from ..operators.models import FittedModel, boost, boosting_rows, fit_boosted, fit_forest, fit_linear
-from ..operators.splits import hold_out_latest
+from ..operators.models import FittedModel, fit_boosted, fit_forest, fit_linear
+from ..operators.series_models import fit_folds, fit_series, model_rows, score_series
 from ..sources import runlog, store
 from ..spec import DEFAULT_SPEC, ModelSettings, feature_names
 from . import backtest, base
@@ -117,6 +117,23 @@ def _candidates(tf: DataFrame, names: list[str] | None = None) -> dict[str, Fitt
     return dict(zip(fns, fitted))
 
 
+MODEL_JOBS = {"boosted_trees": "candidates", "boosted_trees_delta": "candidates", "ridge": "candidates",
+              "elastic_net": "linear", "random_forest": "forest"}
+
+
+def model_paths(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """Where the pooled candidates are stored."""
+    key = base._key(spark, data_dir, ["readings"], SPEC, settings=asdict(SETTINGS), model="stored_candidates")
+    return {name: store.table_path(spark, f"{job}_{name}", key) for name, job in MODEL_JOBS.items()}
+
+
+def all_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions of every pooled candidate, read from what their jobs have stored."""
+    return candidate_predictions(spark, data_dir) \
+        .unionByName(linear_predictions(spark, data_dir).where("model = 'elastic_net'")) \
+        .unionByName(forest_predictions(spark, data_dir).withColumn("model", F.lit("random_forest")))
+
+
 def candidate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of the three candidate families on every frame row (stored)."""
     key = base._key(spark, data_dir, ["readings"], SPEC, settings=asdict(SETTINGS), model="candidates")
@@ -124,6 +141,8 @@ def candidate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     def build():
         tf = frame(spark, data_dir)
         ms = _candidates(tf)
+        for name, m in ms.items():
+            m.save(model_paths(spark, data_dir)[name])
         parts = [predictions(m, tf).withColumn("model", F.lit(name)) for name, m in ms.items()]
         out = parts[0]
         for p in parts[1:]:
@@ -145,8 +164,8 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*KEYS, "model", "split", "n", "mae", "rmse", "r2", "rank")
 
 
-def linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ridge and elastic net on train-fitted imputation and scaling, scored per split."""
+def linear_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions of ridge and elastic net on every frame row (stored)."""
     key = base._key(spark, data_dir, ["readings"], SPEC, model="linear")
 
     def build():
@@ -155,99 +174,120 @@ def linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
         tr = _split(tf, "train")
         ridge, enet = _parallel([lambda: fit_linear(tr, names, "ridge", alpha=1.0),
                                  lambda: fit_linear(tr, names, "elastic_net", alpha=0.01, l1_ratio=0.5)])
+        enet.save(model_paths(spark, data_dir)["elastic_net"])
         return predictions(ridge, tf).withColumn("model", F.lit("ridge")) \
             .unionByName(predictions(enet, tf).withColumn("model", F.lit("elastic_net")))
 
-    preds, _ = store.stored(spark, "linear_predictions", key, build)
-    out = metrics.regression_metrics(preds, [*KEYS, "model", "split"])
+    df, _ = store.stored(spark, "linear_predictions", key, build)
+    return df
+
+
+def linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridge and elastic net on train-fitted imputation and scaling, scored per split."""
+    out = metrics.regression_metrics(linear_predictions(spark, data_dir), [*KEYS, "model", "split"])
     runlog.log_metrics(spark, "linear_models", out)
     return out
 
 
-def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Random forest (300 trees, 5 rows per leaf, half the features per split)."""
+def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions of the random forest on every frame row (stored)."""
     key = base._key(spark, data_dir, ["readings"], SPEC, model="forest")
 
     def build():
         tf = frame(spark, data_dir)
         rf = fit_forest(_split(tf, "train"), feature_names(SPEC), num_trees=300, min_leaf=5)
+        rf.save(model_paths(spark, data_dir)["random_forest"])
         return predictions(rf, tf)
 
-    preds, _ = store.stored(spark, "forest_predictions", key, build)
-    out = metrics.regression_metrics(preds, [*KEYS, "split"])
+    df, _ = store.stored(spark, "forest_predictions", key, build)
+    return df
+
+
+def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random forest (300 trees, 5 rows per leaf, half the features per split)."""
+    out = metrics.regression_metrics(forest_predictions(spark, data_dir), [*KEYS, "split"])
     runlog.log_metrics(spark, "random_forest", out.withColumn("model", F.lit("random_forest")))
     return out
 
 
 # ---- walk-forward validation ----------------------------------------------
 
-def fold_predictions(spark: SparkSession, data_dir: str, trials: list[ModelSettings], scheme: str = "expanding",
-                     gap: int = 3) -> DataFrame:
+def settings_map(settings: ModelSettings) -> Column:
+    values = settings.as_map() | {"seed": float(settings.seed)}
+    return F.create_map(*[F.lit(x) for pair in values.items() for x in pair])
+
+
+def variants(series: DataFrame, settings: list[ModelSettings]) -> DataFrame:
+    """A row for each series and settings: variant, its number, settings, and features, null for all."""
+    options = F.array(*[F.struct(F.lit(i).alias("variant"), settings_map(x).alias("settings")) for i, x in enumerate(settings)])
+    return series.select(*series.columns, F.inline(options)).withColumn("features", F.lit(None).cast("array<string>"))
+
+
+def fit_lines(tf: DataFrame, models: DataFrame) -> DataFrame:
+    """A change model for each row of ``models``, fitted on the train rows of its line and stopped on
+    validation: the nodes of its trees."""
+    known = tf.where("split IN ('train', 'validation')")
+    return fit_series(model_rows(known, KEYS, feature_names(SPEC), ANCHOR, F.col("split")), models, KEYS, feature_names(SPEC))
+
+
+def scored_by_line(points: DataFrame, nodes: DataFrame, keep: list[str]) -> DataFrame:
+    """Scores each point with the model of its line."""
+    return score_series(points, nodes, KEYS, keep, feature_names(SPEC), ANCHOR)
+
+
+def line_predictions(nodes: DataFrame, tf: DataFrame) -> DataFrame:
+    """Scores frame rows with the model of their line: keys, hour, split, anchor, actual, predicted, residual."""
+    p = scored_by_line(tf, nodes, [*KEYS, "hour", "split", "target", ANCHOR]).withColumnRenamed("target", "actual")
+    return p.withColumn("residual", F.col("actual") - F.col("predicted"))
+
+
+def fitted_folds(spark: SparkSession, data_dir: str, trials: list[ModelSettings], schemes: tuple[str, ...] = ("expanding",),
+                 gaps: tuple[int, ...] = (3,)) -> DataFrame:
     """Validation predictions of the change model of every trial and fold, stored.
 
-    A fold's vectors are prepared once and serve all trials. The latest train rows choose
-    the number of rounds, then all train rows are fitted. The fits are submitted together,
-    so that small ones overlap; each is a distributed MLlib job."""
-    names = feature_names(SPEC)
-    key = base._key(spark, data_dir, ["readings"], SPEC, trials=[asdict(t) for t in trials], scheme=scheme, gap=gap)
-    held = []
+    Each line's folds are fitted on its own rows, so no train row is later than a validation
+    row. Folds are dealt to tasks; all trials of a fold share its prepared rows."""
+    key = base._key(spark, data_dir, ["readings"], SPEC, trials=[asdict(t) for t in trials], schemes=schemes, gaps=gaps)
+    group = [*KEYS, "scheme", "gap", "fold"]
 
     def build():
-        folds = backtest.fold_rows(spark, data_dir, (scheme,), (gap,)).persist()
-        held.append(folds)
-
-        def prepare(fold: int):
-            f = folds.where(F.col("fold") == fold)
-            early, late = hold_out_latest(f.where("role = 'train'"), KEYS, "p")
-            rows = boosting_rows(early, late, names, anchor=ANCHOR, use_all=True)
-            val = f.where("role = 'validation'").withColumn("_anchor", F.col(ANCHOR))
-            val = rows.pre.assemble(val.withColumn("actual", F.col("target")),
-                                    [*KEYS, "scheme", "gap", "fold", "hour", "actual", "_anchor"]).persist()
-            held.extend([rows.fit, rows.held_out, val])
-            return rows, val
-
-        numbers = sorted(r["fold"] for r in folds.select("fold").distinct().collect())
-        prepared = _parallel([lambda k=k: prepare(k) for k in numbers])
-        parts = _parallel([lambda i=i, t=t, rows=rows, val=val:
-                           boost(rows, t).score(val, "predicted").withColumn("trial", F.lit(i).cast("int"))
-                           for i, t in enumerate(trials) for rows, val in prepared])
-        if not parts:
-            return spark.createDataFrame([], "line_id string, scheme string, gap int, fold int, hour timestamp_ntz, "
-                                             "actual double, predicted double, trial int")
-        return reduce(DataFrame.unionByName, parts)
+        rows = model_rows(backtest.fold_rows(spark, data_dir, schemes, gaps), group, feature_names(SPEC), ANCHOR, F.col("role"))
+        return fit_folds(rows, variants(rows.select(*group).distinct(), trials), group, feature_names(SPEC)).withColumnRenamed("variant", "trial")
 
     df, _ = store.stored(spark, "fold_predictions", key, build)
-    for table in held:
-        if table is not None:
-            table.unpersist()
     return df
 
 
-def cv_scores(spark: SparkSession, data_dir: str, schemes=("expanding",), gaps=(3,),
-              trials: tuple[ModelSettings, ...] = (SETTINGS,)) -> DataFrame:
-    """Per line, trial, scheme, gap and fold: n_train, n_val, n, mae, rmse, r2."""
-    preds = reduce(DataFrame.unionByName, [fold_predictions(spark, data_dir, list(trials), scheme, gap)
-                                           for scheme in schemes for gap in gaps])
-    folds = backtest.fold_rows(spark, data_dir, schemes, gaps)
+def fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation predictions of every walk-forward fit: the default settings (trial NULL) on
+    the folds of every scheme and gap, and every searched setting on expanding folds with a gap of 3."""
+    default = fitted_folds(spark, data_dir, [SETTINGS], ("expanding", "sliding"), (0, 3)).withColumn("trial", F.lit(None).cast("int"))
+    return default.unionByName(fitted_folds(spark, data_dir, search_space())) \
+        .select(*KEYS, "scheme", "gap", "fold", "trial", "hour", "actual", "predicted")
+
+
+def cv_scores(spark: SparkSession, data_dir: str, preds: DataFrame, schemes: tuple[str, ...] = ("expanding",),
+              gaps: tuple[int, ...] = (3,)) -> DataFrame:
+    """Per line, scheme, gap, fold and trial of these predictions: n_train, n_val, n, mae, rmse, r2.
+    A fold that could not be scored has n = 0 and a null trial."""
     g = [*KEYS, "scheme", "gap", "fold"]
-    counts = folds.groupBy(*g).agg(F.count_if(F.col("role") == "train").alias("n_train"),
-                                   F.count_if(F.col("role") == "validation").alias("n_val"))
-    counts = counts.withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(len(trials) - 1))))
-    counts = counts.withColumn("trial", F.col("trial").cast("int"))
-    m = metrics.regression_metrics(preds, [*g, "trial"])
-    return counts.join(m, [*g, "trial"], "left").select(*g, "trial", "n_train", "n_val",
-                                                        F.coalesce("n", F.lit(0)).alias("n"), "mae", "rmse", "r2")
+    counts = backtest.fold_rows(spark, data_dir, schemes, gaps).groupBy(*g).agg(
+        F.count_if(F.col("role") == "train").alias("n_train"), F.count_if(F.col("role") == "validation").alias("n_val"))
+    return counts.join(metrics.regression_metrics(preds, [*g, "trial"]), g, "left") \
+        .select(*g, "trial", "n_train", "n_val", F.coalesce("n", F.lit(0)).alias("n"), "mae", "rmse", "r2")
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = cv_scores(spark, data_dir, ("expanding",), (3,))
+    preds = fitted_folds(spark, data_dir, [SETTINGS], ("expanding", "sliding"), (0, 3)).where("scheme = 'expanding' AND gap = 3")
+    out = cv_scores(spark, data_dir, preds)
     runlog.log_metrics(spark, "cross_validate", out.withColumn("model", F.lit("boosted_trees_delta")),
                        subset_col="fold")
     return out.select(*KEYS, "fold", "n_train", "n_val", "n", "mae", "rmse", "r2")
 
 
 def cv_scheme_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    cv = cv_scores(spark, data_dir, ("expanding", "sliding"), (0, 3))
+    schemes, gaps = ("expanding", "sliding"), (0, 3)
+    cv = cv_scores(spark, data_dir, fitted_folds(spark, data_dir, [SETTINGS], schemes, gaps), schemes, gaps)
     return cv.where(F.col("n") > 0).groupBy(*KEYS, "scheme", "gap").agg(
         F.count(F.lit(1)).cast("int").alias("folds"), F.avg("mae").alias("mean_mae"),
         F.stddev_samp("mae").alias("std_mae"), F.avg("r2").alias("mean_r2"), F.stddev_samp("r2").alias("std_r2"))
@@ -277,7 +317,7 @@ def parameter_search(spark: SparkSession, data_dir: str, n_trials: int = 20) ->
     key = base._key(spark, data_dir, ["readings"], SPEC, trials=[asdict(t) for t in trials])
 
     def build():
-        cv = cv_scores(spark, data_dir, ("expanding",), (3,), trials=trials)
+        cv = cv_scores(spark, data_dir, fitted_folds(spark, data_dir, trials))
         agg = cv.where(F.col("n") > 0).groupBy(*KEYS, "trial").agg(
             F.count(F.lit(1)).cast("int").alias("folds"), F.avg("mae").alias("mean_mae"),
             F.stddev_samp("mae").alias("std_mae"))
