@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import slot_start
-from ..operators import rollup
+from ..operators import reference, rollup
 from ..operators.features import add_features, all_present, core_names, extended_names, null_count
 from ..operators.splits import chronological_split
 from ..sources import store
@@ -24,49 +24,70 @@ from ..sources.tables import read_readings, read_table
 from ..spec import DEFAULT_SPEC, SeriesSpec, feature_names
 
 
+#: Latest train rows of a line that make its reference state.
+REFERENCE_WINDOW = 720
+
+
 def _key(spark: SparkSession, data_dir: str, tables: list[str], spec: SeriesSpec, **extra) -> str:
     paths = [f"{data_dir.rstrip('/')}/{t}.parquet" for t in tables]
     return store.fingerprint(spark, paths, {"spec": asdict(spec), **extra})
 
 
-def readings(spark: SparkSession, data_dir: str, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
-    return read_readings(spark, data_dir, spec)
+def readings(spark: SparkSession, data_dir: str, spec: SeriesSpec = DEFAULT_SPEC, table: str = "readings") -> DataFrame:
+    return read_readings(spark, data_dir, spec, table)
 
 
-def hourly_wide(spark: SparkSession, data_dir: str, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
-    """The wide hourly table (one row per line and hour), stored partitioned by day."""
-    key = _key(spark, data_dir, ["readings"], spec)
+def hourly_by_day(spark: SparkSession, data_dir: str, spec: SeriesSpec = DEFAULT_SPEC, table: str = "readings") -> DataFrame:
+    """The wide hourly table with ``day``, by which its files are partitioned, so that a filter on
+    day reads no other days. How many duplicate readings were removed is stored beside.
+
+    Rows are gathered by day before writing, and Spark splits days that are too large for one file."""
+    key = _key(spark, data_dir, [table], spec)
 
     def build():
-        return rollup.hourly_wide(readings(spark, data_dir, spec), spec) \
-            .withColumn("day", F.to_date("hour"))
+        return rollup.hourly_wide(readings(spark, data_dir, spec, table), spec) \
+            .withColumn("day", F.to_date("hour")).hint("rebalance", "day")
+
+    df, reused = store.stored(spark, f"hourly_{table}", key, build, partition_by=["day"])
+    if not reused:
+        duplicates_removed(spark, data_dir, spec, table)
+    return df
+
+
+def duplicates_removed(spark: SparkSession, data_dir: str, spec: SeriesSpec = DEFAULT_SPEC, table: str = "readings") -> DataFrame:
+    """Rows in, kept and removed per line by the deduplication of the hourly table (stored)."""
+    key = _key(spark, data_dir, [table], spec, job="duplicates")
+    df, _ = store.stored(spark, "duplicates_removed", key, lambda: rollup.duplicate_counts(readings(spark, data_dir, spec, table), spec))
+    return df
+
 
-    df, _ = store.stored(spark, "hourly", key, build, partition_by=["day"])
-    return df.drop("day")
+def hourly_wide(spark: SparkSession, data_dir: str, spec: SeriesSpec = DEFAULT_SPEC, table: str = "readings") -> DataFrame:
+    """The wide hourly table, one row per line and hour."""
+    return hourly_by_day(spark, data_dir, spec, table).drop("day")
 
 
-def featured(spark: SparkSession, data_dir: str, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+def featured(spark: SparkSession, data_dir: str, spec: SeriesSpec = DEFAULT_SPEC, table: str = "readings") -> DataFrame:
     """The hourly table with all 309 features (present hours only)."""
-    key = _key(spark, data_dir, ["readings"], spec)
+    key = _key(spark, data_dir, [table], spec)
 
     def build():
-        return add_features(hourly_wide(spark, data_dir, spec), spec)
+        return add_features(hourly_wide(spark, data_dir, spec, table), spec)
 
     df, _ = store.stored(spark, "featured", key, build)
     return df
 
 
-def training_frame(spark: SparkSession, data_dir: str, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+def training_frame(spark: SparkSession, data_dir: str, spec: SeriesSpec = DEFAULT_SPEC, table: str = "readings") -> DataFrame:
     """Rows with every core feature and the target; position and 70/15/15 split per line.
 
     Columns: keys, hour, slot, position, split, target, the 309 features and
     ``n_null_extended``.  The leak column and ``n_samples`` are not carried."""
-    key = _key(spark, data_dir, ["readings"], spec)
+    key = _key(spark, data_dir, [table], spec)
     keys = list(spec.keys)
     names = feature_names(spec)
 
     def build():
-        f = featured(spark, data_dir, spec)
+        f = featured(spark, data_dir, spec, table)
         kept = f.where(all_present(core_names(spec)) & F.col(spec.target).isNotNull())
         kept = chronological_split(kept, keys, "hour")
         return kept.select(*keys, "hour", "slot", "position", "split", F.col(spec.target).alias("target"),
@@ -107,5 +128,18 @@ def inference_frame(spark: SparkSession, data_dir: str, spec: SeriesSpec = DEFAU
     return df
 
 
+def reference_wide(spark: SparkSession, data_dir: str, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per line, the median of each feature over its latest 720 train rows (stored)."""
+    key = _key(spark, data_dir, ["readings"], spec, window=REFERENCE_WINDOW)
+    keys = list(spec.keys)
+
+    def build():
+        train = training_frame(spark, data_dir, spec).where(F.col("split") == "train")
+        return reference.medians_wide(reference.latest_rows(train, keys, REFERENCE_WINDOW), keys, feature_names(spec))
+
+    df, _ = store.stored(spark, "reference_wide", key, build)
+    return df
+
+
 def plant_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "plant_lines")

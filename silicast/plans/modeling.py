@@ -87,7 +87,7 @@ def train_champion(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scored_metrics(preds, tf, [*KEYS, "split"])
     serving.write_bundle(spark, data_dir, model, tf, preds)
     runlog.log_metrics(spark, "train_champion", out.withColumn("model", F.lit(model.kind)),
-                       params={**SETTINGS.as_map(), "rounds": model.info["rounds"], "scale": model.scale},
+                       params={**SETTINGS.as_map(), "input": store.input_id(spark, data_dir), "rounds": model.info["rounds"], "scale": model.scale},
                        metric_cols=("n", "mae", "rmse", "r2", "mae_pct_range"))
     return out.select(*KEYS, "split", "n", "mae", "rmse", "r2", "mae_pct_range")
 
@@ -160,7 +160,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     val = m.where(F.col("split") == "validation").select(*KEYS, "model", F.col("mae").alias("_vm"))
     ranked = metrics.rank_within(val, KEYS, [F.col("_vm").asc_nulls_last(), "model"])
     out = m.join(ranked.drop("_vm"), [*KEYS, "model"])
-    runlog.log_metrics(spark, "compare_models", out)
+    runlog.log_metrics(spark, "compare_models", out, params={"input": store.input_id(spark, data_dir)})
     return out.select(*KEYS, "model", "split", "n", "mae", "rmse", "r2", "rank")
 
 
@@ -185,7 +185,7 @@ def linear_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge and elastic net on train-fitted imputation and scaling, scored per split."""
     out = metrics.regression_metrics(linear_predictions(spark, data_dir), [*KEYS, "model", "split"])
-    runlog.log_metrics(spark, "linear_models", out)
+    runlog.log_metrics(spark, "linear_models", out, params={"input": store.input_id(spark, data_dir)})
     return out
 
 
@@ -206,7 +206,7 @@ def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random forest (300 trees, 5 rows per leaf, half the features per split)."""
     out = metrics.regression_metrics(forest_predictions(spark, data_dir), [*KEYS, "split"])
-    runlog.log_metrics(spark, "random_forest", out.withColumn("model", F.lit("random_forest")))
+    runlog.log_metrics(spark, "random_forest", out.withColumn("model", F.lit("random_forest")), params={"input": store.input_id(spark, data_dir)})
     return out
 
 

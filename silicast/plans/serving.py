@@ -12,24 +12,11 @@ from ..operators.models import FittedModel
 from ..sources import store
 from ..sources.tables import read_table
 from ..spec import DEFAULT_SPEC, feature_names
-from . import base, modeling
+from . import base, modeling, rejects
 
 SPEC = DEFAULT_SPEC
 KEYS = list(SPEC.keys)
 NAMES = feature_names(SPEC)
-REFERENCE_WINDOW = 720
-
-
-def reference_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per line, the median of each feature over its latest 720 train rows (stored)."""
-    key = base._key(spark, data_dir, ["readings"], SPEC, window=REFERENCE_WINDOW)
-
-    def build():
-        tr = base.training_frame(spark, data_dir, SPEC).where(F.col("split") == "train")
-        return reference.medians_wide(reference.latest_rows(tr, KEYS, REFERENCE_WINDOW), KEYS, NAMES)
-
-    df, _ = store.stored(spark, "reference_wide", key, build)
-    return df
 
 
 def write_bundle(spark: SparkSession, data_dir: str, model: FittedModel, tf: DataFrame, preds: DataFrame) -> str:
@@ -40,8 +27,8 @@ def write_bundle(spark: SparkSession, data_dir: str, model: FittedModel, tf: Dat
         return path
     preds.where(F.col("split") == "test").select(*KEYS, "hour", "actual", "predicted", "residual") \
         .write.mode("overwrite").parquet(f"{path}/test_residuals")
-    reference_wide(spark, data_dir).write.mode("overwrite").parquet(f"{path}/reference_state")
-    reference.latest_rows(tf, KEYS, REFERENCE_WINDOW).write.mode("overwrite").parquet(f"{path}/last_rows")
+    base.reference_wide(spark, data_dir).write.mode("overwrite").parquet(f"{path}/reference_state")
+    reference.latest_rows(tf, KEYS, base.REFERENCE_WINDOW).write.mode("overwrite").parquet(f"{path}/last_rows")
     return path
 
 
@@ -71,29 +58,32 @@ def scoring_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- operating points -------------------------------------------------------
 
-def _points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requests.check_points(read_table(spark, data_dir, "score_requests"), reference_wide(spark, data_dir), SPEC)
-
-
-def rejected_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine of requests that cannot be completed, with the unknown names and reason."""
-    return _points(spark, data_dir).where(F.col("reason").isNotNull()) \
-        .select("point_id", *KEYS, "unknown", "reason")
+def checked_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scoring requests with their unknown names and the reason for a rejection, if any."""
+    return requests.check_points(read_table(spark, data_dir, "score_requests"), base.reference_wide(spark, data_dir), SPEC)
 
 
 def completed_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    acc = _points(spark, data_dir).where(F.col("reason").isNull()).select("point_id", *KEYS, "features")
-    return requests.complete_points(acc, reference_wide(spark, data_dir), SPEC).drop("features")
+    acc = checked_points(spark, data_dir).where(F.col("reason").isNull()).select("point_id", *KEYS, "features")
+    return requests.complete_points(acc, base.reference_wide(spark, data_dir), SPEC).drop("features")
 
 
 def fill_from_reference(spark: SparkSession, data_dir: str) -> DataFrame:
-    acc = _points(spark, data_dir).where(F.col("reason").isNull()).select("point_id", *KEYS, "features")
-    return requests.filled_long(acc, reference_wide(spark, data_dir), SPEC)
+    """Every feature of each accepted point, given or filled. Rejected points go to the quarantine
+    table; how many features were given and filled for each point is stored beside."""
+    rejects.keep(spark, data_dir, "score_requests")
+    fill_counts(spark, data_dir)
+    acc = checked_points(spark, data_dir).where(F.col("reason").isNull()).select("point_id", *KEYS, "features")
+    return requests.filled_long(acc, base.reference_wide(spark, data_dir), SPEC)
 
 
 def fill_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Given and filled features per accepted point."""
-    return completed_points(spark, data_dir).select("point_id", *KEYS, "n_given", "n_filled")
+    """Given and filled features per accepted point (stored)."""
+    key = base._key(spark, data_dir, ["readings", "score_requests"], SPEC, job="fill_counts")
+    given = F.size(F.filter(F.map_values("features"), lambda v: v.isNotNull() & ~F.isnan(v)))
+    df, _ = store.stored(spark, "fill_counts", key, lambda: checked_points(spark, data_dir).where("reason IS NULL").select(
+        "point_id", *KEYS, given.alias("n_given"), (F.lit(len(NAMES)) - given).alias("n_filled")))
+    return df
 
 
 def validate_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +94,8 @@ def validate_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions of the accepted points; the others go to the quarantine table."""
+    rejects.keep(spark, data_dir, "score_requests")
     model = modeling.champion(spark, data_dir)
     pts = completed_points(spark, data_dir)
     p = model.transform(pts, ["point_id", *KEYS, "n_given", "n_filled"])
@@ -112,18 +104,24 @@ def score_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- history requests -------------------------------------------------------
 
-def validate_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def _checked_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.validate_history(read_table(spark, data_dir, "history_requests"), SPEC)
 
 
-def rejected_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validate_history(spark, data_dir).where(F.col("status") == "rejected")
+def validate_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status and issues of every history request. Rejected ones go to the quarantine table, the
+    completed hourly records of the valid ones are stored."""
+    rejects.keep(spark, data_dir, "history_requests")
+    completed_history(spark, data_dir)
+    return _checked_history(spark, data_dir)
 
 
 def completed_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Completed hourly records of valid requests."""
-    return requests.history_hourly(read_table(spark, data_dir, "history_requests"), validate_history(spark, data_dir),
-                                   reference_wide(spark, data_dir), SPEC)
+    """Completed hourly records of valid requests (stored)."""
+    key = base._key(spark, data_dir, ["readings", "history_requests"], SPEC, job="completed_history")
+    df, _ = store.stored(spark, "completed_history", key, lambda: requests.history_hourly(
+        read_table(spark, data_dir, "history_requests"), _checked_history(spark, data_dir), base.reference_wide(spark, data_dir), SPEC))
+    return df
 
 
 def latest_hour_wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +132,7 @@ def latest_hour_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = add_features(recs, SPEC, keys=["request_id"])
     w = Window.partitionBy("request_id").orderBy(F.col("seq").desc())
     last = feats.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-    ref = reference_wide(spark, data_dir).select(*KEYS, *[F.col(n).alias(f"_ref__{n}") for n in NAMES])
+    ref = base.reference_wide(spark, data_dir).select(*KEYS, *[F.col(n).alias(f"_ref__{n}") for n in NAMES])
     x = last.join(ref, KEYS, "left")
     n_comp = sum((F.when(F.col(n).isNotNull(), 1).otherwise(0) for n in NAMES), F.lit(0)).cast("int")
     return x.select("request_id", *KEYS, "hour",
@@ -153,13 +151,15 @@ def latest_hour_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest-hour predictions of every valid history request, and of the last
-    grid hour of every line (request_id NULL), in one scoring pass."""
+    grid hour of every line (request_id NULL), in one scoring pass. Rejected requests go
+    to the quarantine table."""
+    rejects.keep(spark, data_dir, "history_requests")
     model = modeling.champion(spark, data_dir)
     req = latest_hour_wide(spark, data_dir).select("request_id", *KEYS, "hour", *NAMES, "n_computed", "n_filled")
     inf = base.inference_frame(spark, data_dir, SPEC)
     w = Window.partitionBy(*KEYS).orderBy(F.col("hour").desc())
     last = inf.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-    ref = reference_wide(spark, data_dir).select(*KEYS, *[F.col(n).alias(f"_ref__{n}") for n in NAMES])
+    ref = base.reference_wide(spark, data_dir).select(*KEYS, *[F.col(n).alias(f"_ref__{n}") for n in NAMES])
     n_comp = sum((F.when(F.col(n).isNotNull(), 1).otherwise(0) for n in NAMES), F.lit(0)).cast("int")
     lines = last.join(ref, KEYS, "left").select(
         F.lit(None).cast("long").alias("request_id"), *KEYS, "hour",

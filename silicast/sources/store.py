@@ -68,6 +68,12 @@ def fingerprint(spark: SparkSession, inputs: list[str], params: dict) -> str:
     return hashlib.sha256(payload.encode()).hexdigest()[:16]
 
 
+def input_id(spark: SparkSession, data_dir: str, table: str = "readings") -> str:
+    """Short name of a table's present content, whatever the code."""
+    signature = _input_signature(spark, [f"{data_dir.rstrip('/')}/{table}.parquet"])
+    return hashlib.sha256(json.dumps(signature, default=str).encode()).hexdigest()[:16]
+
+
 def path_exists(spark: SparkSession, p: str) -> bool:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(p)

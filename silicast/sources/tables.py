@@ -14,9 +14,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_readings(spark: SparkSession, data_dir: str, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+def read_readings(spark: SparkSession, data_dir: str, spec: SeriesSpec = DEFAULT_SPEC, table: str = "readings") -> DataFrame:
     """Raw readings with NaN turned into NULL in every measure column (the one
     missing-value marker downstream).  Column order is kept."""
-    raw = read_table(spark, data_dir, "readings")
+    raw = read_table(spark, data_dir, table)
     measures = set(spec.measures)
     return raw.select([nan_to_null(c).alias(c) if c in measures else F.col(c) for c in raw.columns])
