@@ -1,6 +1,7 @@
 """The hourly table as of an earlier time, its days and the quarantine. All rows are made up for the test."""
 
 from datetime import date, datetime, timedelta
+from uuid import uuid4
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from silicast.operators import as_of, rollup
 from silicast.plans import base, quality, rejects
-from silicast.sources import quarantine
+from silicast.sources import quarantine, store
 from silicast.spec import DEFAULT_SPEC
 
 SPEC = DEFAULT_SPEC
@@ -74,6 +75,7 @@ def test_a_period_reads_only_its_days(spark, readings, tmp_path):
 
 
 def test_rejected_inputs_keep_reasons_and_content_once(spark, tmp_path, monkeypatch):
+    folder = f"test-{uuid4().hex}"
     monkeypatch.setattr(base, "reference_wide", lambda spark, data_dir: spark.createDataFrame([("known",)], "line_id string"))
     points = [(1, "known", {"air_flow_01__mean": 1.0}), (2, "known", {"Air flow": 1.0, "air_flow_01__mean ": 2.0}), (3, None, {}), (4, "other", {"x": None}),
               (5, None, {"x": 1.0})]
@@ -86,7 +88,8 @@ def test_rejected_inputs_keep_reasons_and_content_once(spark, tmp_path, monkeypa
     scenarios = [("fine", {"hour_sin": 1.0}, {}, 3), ("odd", {"nothing": 1.0}, {"nothing": 2.0, "else": 1.0}, 3)]
     spark.createDataFrame(scenarios, "scenario string, deltas map<string,double>, overrides map<string,double>, horizon int") \
         .write.parquet(f"{tmp_path}/scenarios.parquet")
-    before = quarantine.read(spark).count()
+    # The shared folder may hold what earlier test runs rejected.
+    monkeypatch.setattr(store, "namespace", lambda spark: folder)
     found = {(r.source, r.item): (r.line_id, r.issues) for r in rejects.rejected_inputs(spark, str(tmp_path)).collect()}
     assert found == {
         ("score_requests", "2"): ("known", ["unknown_feature:Air flow", "unknown_feature:air_flow_01__mean "]),
@@ -95,8 +98,8 @@ def test_rejected_inputs_keep_reasons_and_content_once(spark, tmp_path, monkeypa
         ("score_requests", "5"): (None, ["missing_line", "unknown_feature:x"]),
         ("history_requests", "8"): ("first", ["missing_target", "too_short", "unknown_variable", "unordered_hours"]),
         ("scenarios", "odd"): (None, ["unknown_feature:else", "unknown_feature:nothing"])}
-    assert quarantine.read(spark).count() == before + 6
+    assert quarantine.read(spark).count() == 6
     rejects.rejected_inputs(spark, str(tmp_path))
-    assert quarantine.read(spark).count() == before + 6
+    assert quarantine.read(spark).count() == 6
     kept = quarantine.read(spark).where("source = 'history_requests' AND item = '8'").first()
     assert kept.content.index('"seq":1') < kept.content.index('"seq":2')
