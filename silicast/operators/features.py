@@ -215,16 +215,18 @@ def add_features(df: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, keys: list[str]
     return base.select(*carried, *[cols[n].cast("double").alias(n) for n in names])
 
 
+def known_count(values: list[str | Column]) -> Column:
+    """How many of these are not NULL. An array, as a sum of hundreds of terms can overflow the driver's stack."""
+    return F.size(F.array_compact(F.array(*values)))
+
+
 def null_count(names: list[str]) -> Column:
-    return sum((F.when(F.col(n).isNull(), 1).otherwise(0) for n in names), F.lit(0)).cast("long")
+    return (F.lit(len(names)) - known_count(names)).cast("long")
 
 
 def all_present(names: list[str]) -> Column:
     """True when none of the columns is NULL."""
-    out = F.lit(True)
-    for n in names:
-        out = out & F.col(n).isNotNull()
-    return out
+    return known_count(names) == len(names)
 
 
 def feature_long(df: DataFrame, names: list[str], spec: SeriesSpec = DEFAULT_SPEC, time_name: str = "hour",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import slot_of, slot_start
 from ..spec import DEFAULT_SPEC, SeriesSpec, feature_names
+from .features import known_count
 
 
 def _clean_value(m, name: str):
@@ -41,7 +42,7 @@ def complete_points(accepted: DataFrame, reference_wide: DataFrame, spec: Series
     ref = reference_wide.select(*spec.keys, *[F.col(n).alias(f"_ref__{n}") for n in names])
     x = accepted.join(ref, list(spec.keys), "left")
     given = {n: _clean_value(F.col("features"), n) for n in names}
-    n_given = sum((F.when(given[n].isNotNull(), 1).otherwise(0) for n in names), F.lit(0)).cast("int")
+    n_given = known_count(list(given.values()))
     cols = [F.coalesce(given[n], F.col(f"_ref__{n}")).alias(n) for n in names]
     return x.select(*keep, *spec.keys, *[c for c in accepted.columns if c not in set(keep) | set(spec.keys)],
                     *cols, n_given.alias("n_given"), (F.lit(len(names)) - n_given).alias("n_filled"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import reference, requests
-from ..operators.features import add_features
+from ..operators.features import add_features, known_count
 from ..operators.models import FittedModel
 from ..sources import store
 from ..sources.tables import read_table
@@ -134,7 +134,7 @@ def latest_hour_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     last = feats.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
     ref = base.reference_wide(spark, data_dir).select(*KEYS, *[F.col(n).alias(f"_ref__{n}") for n in NAMES])
     x = last.join(ref, KEYS, "left")
-    n_comp = sum((F.when(F.col(n).isNotNull(), 1).otherwise(0) for n in NAMES), F.lit(0)).cast("int")
+    n_comp = known_count(NAMES)
     return x.select("request_id", *KEYS, "hour",
                     *[F.coalesce(F.col(n), F.col(f"_ref__{n}")).alias(n) for n in NAMES],
                     *[F.col(n).isNotNull().alias(f"_c__{n}") for n in NAMES],
@@ -160,7 +160,7 @@ def score_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     w = Window.partitionBy(*KEYS).orderBy(F.col("hour").desc())
     last = inf.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
     ref = base.reference_wide(spark, data_dir).select(*KEYS, *[F.col(n).alias(f"_ref__{n}") for n in NAMES])
-    n_comp = sum((F.when(F.col(n).isNotNull(), 1).otherwise(0) for n in NAMES), F.lit(0)).cast("int")
+    n_comp = known_count(NAMES)
     lines = last.join(ref, KEYS, "left").select(
         F.lit(None).cast("long").alias("request_id"), *KEYS, "hour",
         *[F.coalesce(F.col(n), F.col(f"_ref__{n}")).alias(n) for n in NAMES],
