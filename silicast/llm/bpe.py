@@ -1,9 +1,8 @@
 """BPE encoding and decoding of whole documents.
 
-A text is cut at white space. Each chunk is normalised and cut into pre-tokens by the
-tokenizer's own rules, then merged here: a heap holds the candidate merges by rank and
-position, the symbols form a doubly linked list, and heap entries whose symbols have
-changed meanwhile are skipped. Decoding joins the vocabulary strings of the ids."""
+A text is normalised and cut into pre-tokens by the tokenizer's own rules. Each pre-token is
+merged here: a heap holds the candidate merges by rank and position, the symbols form a
+doubly linked list, and heap entries whose symbols have changed meanwhile are skipped. Decoding joins the vocabulary strings of the ids."""
 
 from __future__ import annotations
 
@@ -12,17 +11,21 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 from tokenizers import Tokenizer
 
 from silicast.llm.common import Memo, documents
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+#: Texts whose ids and decoded texts a task holds at a time.
+ROWS_AT_ONCE = 500
 
 #: Python's split() also cuts at these four, which the tokenizer's patterns don't count as white space.
 SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -31,6 +34,11 @@ WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 #: What every word-based tokenizer file here cuts into the word and the marks.
 WORD_AND_MARKS = re.compile(r"([a-z]*)([!-&(-/:-@\[-`{-~]*)")
 
+#: Texts of ASCII and Latin-1 letters, digits, white space and punctuation. They are in normal form, and
+#: what counts as a letter or digit in them can be written out.
+PLAIN = re.compile("[\t-\r -~À-ÖØ-öø-ÿ‐-‧]*")
+PLAIN_CLASSES = {r"\p{L}": "a-zß-öø-ÿ", r"\p{N}": "0-9"}
+
 
 def tokenizer_file(name: str) -> str:
     """Path of a tokenizer file in the folder that TOKENIZER_DIR names on every machine."""
@@ -56,16 +64,37 @@ class MergeTable:
         model = spec["model"]
         self.vocabulary: dict[str, int] = model["vocab"]
         self.word_end: str = model.get("end_of_word_suffix") or ""
-        self.merges: dict[tuple[int, int], tuple[int, int]] = {}
+        #: For a pair of ids, the rank of its merge above the lower 32 bits and the merged id in them.
+        self.merges: dict[tuple[int, int], int] = {}
         for rank, pair in enumerate(model["merges"]):
             left, right = pair if isinstance(pair, list) else pair.split(" ")
             self.merges.setdefault((self.vocabulary[left], self.vocabulary[right]),
-                                   (rank, self.vocabulary[left + right]))
+                                   rank << 32 | self.vocabulary[left + right])
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self.strings = {number: string for string, number in (self.vocabulary | self.special).items()}
         self._special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
-        self._rules = Tokenizer.from_file(path)
-        self.words = Memo(lambda word: array("i", self.merge(word)).tobytes(), limit=150_000)
+        self._plain_pre_tokens = self._plain_pattern(spec["pre_tokenizer"])
+        # Only the file's rules for cutting texts are needed from the library, not its own copy of the vocabulary.
+        model |= {"vocab": {}, "merges": []}
+        self._rules = Tokenizer.from_str(json.dumps(spec | {"added_tokens": []}))
+
+    @staticmethod
+    def _plain_pattern(rules: dict) -> re.Pattern | None:
+        """The file's own pattern of pre-tokens, for plain lower-case texts; none if it cuts in another way."""
+        first = rules.get("pretokenizers", [rules])[0]
+        if first["type"] != "Split" or not first["invert"] or "Regex" not in first["pattern"]:
+            return None
+        pattern = first["pattern"]["Regex"]
+        for name, letters in PLAIN_CLASSES.items():
+            pattern = pattern.replace(name, letters)
+        return None if r"\p" in pattern else re.compile(pattern)
+
+    def parts(self, text: str | None) -> list[str]:
+        """A text cut into parts that can be encoded one by one: a plain text into its pre-tokens,
+        which recur most, any other at white space."""
+        if text and self._plain_pre_tokens and PLAIN.fullmatch(text) and not any(x in text for x in self.special):
+            return self._plain_pre_tokens.findall(text.lower())
+        return chunks(text)
 
     def pre_tokens(self, chunk: str) -> list[str]:
         """Pre-tokens of a piece without special strings, in the vocabulary's byte alphabet.
@@ -79,29 +108,33 @@ class MergeTable:
 
     def merge(self, pre_token: str) -> list[int]:
         """Ids of one pre-token."""
-        vocabulary, merges = self.vocabulary, self.merges
-        if (whole := vocabulary.get(pre_token[-1] + self.word_end)) is not None and len(pre_token) == 1:
-            return [whole]
-        letters = [*pre_token[:-1], pre_token[-1] + self.word_end]
-        symbols = [vocabulary[x] for x in letters if x in vocabulary]
+        merges, id_of = self.merges, self.vocabulary.get
+        symbols = [*map(id_of, pre_token[:-1]), id_of(pre_token[-1] + self.word_end)]
+        if None in symbols:
+            symbols = [x for x in symbols if x is not None]
         size = len(symbols)
-        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        heap = [(*found, i, *pair) for i, pair in enumerate(zip(symbols, symbols[1:]))
-                if (found := merges.get(pair))]
+        # The list ends with a symbol that merges with nothing. Merged symbols become such ones too.
+        symbols.append(-1)
+        after, before = list(range(1, size + 2)), list(range(-1, size))
+        # A heap entry is one number: the merge, by rank, then the place of its left symbol.
+        bits = size.bit_length()
+        heap = [found << bits | i for i, pair in enumerate(zip(symbols, symbols[1:]))
+                if (found := merges.get(pair)) is not None]
         heapq.heapify(heap)
         while heap:
-            _, merged, left, a, b = heapq.heappop(heap)
+            entry = heapq.heappop(heap)
+            merge, left = entry >> bits, entry & ((1 << bits) - 1)
             right = after[left]
-            if symbols[left] != a or right >= size or symbols[right] != b:
+            if merges.get((symbols[left], symbols[right])) != merge:
                 continue
+            merged = merge & 0xFFFFFFFF
             symbols[left], symbols[right] = merged, -1
             after[left] = following = after[right]
-            if following < size:
-                before[following] = left
-                if found := merges.get(pair := (merged, symbols[following])):
-                    heapq.heappush(heap, (*found, left, *pair))
-            if (previous := before[left]) >= 0 and (found := merges.get(pair := (symbols[previous], merged))):
-                heapq.heappush(heap, (*found, previous, *pair))
+            before[following], previous = left, before[left]
+            if (found := merges.get((merged, symbols[following]))) is not None:
+                heapq.heappush(heap, found << bits | left)
+            if (found := merges.get((symbols[previous], merged))) is not None:
+                heapq.heappush(heap, found << bits | previous)
         return [x for x in symbols if x >= 0]
 
     def pieces(self, chunk: str) -> list[str]:
@@ -110,15 +143,21 @@ class MergeTable:
             return [chunk]
         return [x for x in self._special_pattern.split(chunk) if x]
 
-    def encode_chunk(self, chunk: str) -> bytes:
-        """Ids of a chunk without white space, as 32-bit integers."""
-        return b"".join([array("i", [self.special[piece]]).tobytes() if piece in self.special else
-                         b"".join([self.words[word] for word in self.pre_tokens(piece)])
-                         for piece in self.pieces(chunk)])
+    def encode_part(self, chunk: str) -> bytes:
+        """Ids of a part without white space, as 32-bit integers."""
+        if chunk.isalpha():
+            return array("i", [x for word in self.pre_tokens(chunk) for x in self.merge(word)]).tobytes()
+        ids = array("i")
+        for piece in self.pieces(chunk):
+            if piece in self.special:
+                ids.append(self.special[piece])
+            else:
+                ids.extend(x for word in self.pre_tokens(piece) for x in self.merge(word))
+        return ids.tobytes()
 
     def encode(self, text: str | None) -> list[int]:
         """Ids of a text."""
-        return array("i", b"".join(map(self.encode_chunk, chunks(text)))).tolist()
+        return array("i", b"".join(map(self.encode_part, self.parts(text)))).tolist()
 
     def decode(self, ids: list[int]) -> str:
         """The vocabulary strings of the ids, one space between two, as the tokenizer file
@@ -133,8 +172,8 @@ def merge_table(path: str) -> MergeTable:
 
 
 @lru_cache(maxsize=2)
-def _coded_chunks(path: str) -> Memo:
-    return Memo(merge_table(path).encode_chunk, limit=300_000)
+def _coded_parts(path: str) -> Memo:
+    return Memo(merge_table(path).encode_part, limit=250_000)
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_path: str, text: str = "text",
@@ -144,14 +183,22 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str, text: str = "text",
     Null and empty texts give no ids and an empty text. Rows that repeat are encoded each;
     columns named like the two new ones are replaced, all others stay."""
 
-    @F.pandas_udf("ids array<int>, decoded string")
-    def coded(texts: pd.Series) -> pd.DataFrame:
-        table, memo = merge_table(tokenizer_path), _coded_chunks(tokenizer_path)
-        ids = [np.frombuffer(b"".join(map(memo.__getitem__, chunks(value))), dtype=np.int32) for value in texts]
-        return pd.DataFrame({"ids": ids, "decoded": [table.decode(x.tolist()) for x in ids]})
-
-    return (docs.withColumn("_coded", coded(F.col(text)))
-            .withColumns({ids: F.col("_coded.ids"), decoded: F.col("_coded.decoded")}).drop("_coded"))
+    kept = [field for field in docs.schema if field.name not in (ids, decoded)]
+    schema = StructType([*kept]).add(ids, ArrayType(IntegerType())).add(decoded, StringType())
+
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, memo = merge_table(tokenizer_path), _coded_parts(tokenizer_path)
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                found = [array("i", b"".join(map(memo.__getitem__, table.parts(value)))) for value in part["_text"].to_pylist()]
+                ends = pa.array(accumulate(map(len, found), initial=0), pa.int32())
+                numbers = pa.array(memoryview(b"".join(found)).cast("i"), pa.int32())
+                strings = pa.array(map(table.decode, found), pa.string())
+                yield pa.RecordBatch.from_arrays(
+                    [*(part[field.name] for field in kept), pa.ListArray.from_arrays(ends, numbers), strings], schema.names)
+
+    return docs.select(*[F.col(field.name) for field in kept], F.col(text).alias("_text")).mapInArrow(coded, schema)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

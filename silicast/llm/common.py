@@ -29,17 +29,20 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
 
 class Memo(dict):
-    """``compute(key)`` for the keys met lately. It holds ``limit`` keys at most and then
-    starts afresh; keys over ``longest`` characters are computed each time."""
+    """``compute(key)`` for the keys met lately. It holds ``limit`` keys at most: once half as
+    many are new, they become the older half, and what was not used since is forgotten. Keys
+    over ``longest`` characters are computed each time."""
 
     def __init__(self, compute: Callable, limit: int = 600_000, longest: int = 80):
         super().__init__()
-        self.compute, self.limit, self.longest = compute, limit, longest
+        self.compute, self.limit, self.longest, self.older = compute, limit, longest, {}
 
     def __missing__(self, key):
-        value = self.compute(key)
+        if (value := self.older.get(key)) is None:
+            value = self.compute(key)
         if len(key) <= self.longest:
-            if len(self) >= self.limit:
+            if len(self) >= self.limit // 2:
+                self.older = dict(self)
                 self.clear()
             self[key] = value
         return value
