@@ -11,7 +11,7 @@ tells it apart best, against words of clean texts. A text is as toxic as its wor
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -30,27 +30,39 @@ FEATURES = 1 << 18
 TOXIC_SCORE = 0.7
 MARKS = r"[^\p{L}\p{N}\s]"
 MARK = re.compile(r"[\W_]+")
+PUNCTUATION = re.compile(r"(?:[^\w\s]|_)+")
 #: Three or more words in a row of one letter, and of one or two.
 SPELLED = [re.compile(rf"(?<![^\W_])[^\W_]{size}(?:[\W_]+[^\W_]{size}){{2,}}(?![^\W_])") for size in ("", "{1,2}")]
 #: Letters of a long run that are taken as one word, and from one such word to the next.
 RUN, RUN_STEP = 12, 4
 
 
+def words_of(text: str | None) -> list[str]:
+    """The words of a text in small letters and without marks."""
+    return PUNCTUATION.sub("", text or "").lower().split()
+
+
+def spelled_out(text: str | None) -> list[str]:
+    """Runs of very short words, each as one word; long runs in overlapping pieces."""
+    runs = [MARK.sub("", run).lower() for pattern in SPELLED for run in pattern.findall(text or "")]
+    return [run[i:i + RUN] for run in runs for i in range(0, max(1, len(run) - RUN + RUN_STEP), RUN_STEP)]
+
+
 def terms(text: str | None) -> set[str]:
-    """What counts as a word of a text: its words, each two neighbours, and runs of very short
-    words without what lies between them. Marks and blanks are still in the first two."""
-    chunks = (text or "").split()
-    found = {*chunks, *map(" ".join, zip(chunks, chunks[1:]))}
-    for pattern in SPELLED:
-        for run in pattern.findall(text or ""):
-            letters = MARK.sub("", run)
-            found.update(letters[i:i + RUN] for i in range(0, max(1, len(letters) - RUN + RUN_STEP), RUN_STEP))
-    return found
+    """What counts as a word of a text: its words, each two neighbours, and runs of very short words."""
+    words = words_of(text)
+    return {*words, *map("".join, zip(words, words[1:])), *spelled_out(text)}
+
+
+def _feature(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """Numbers of letter triples."""
+    mixed = (a * np.uint64(1_000_003) + b) * np.uint64(1_000_003) + c
+    return ((mixed * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - 18)).astype(np.int64)
 
 
 def triples(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, feature and weight of the gapped letter triples of each word, each row of length
-    1. Word starts and ends count as letters."""
+    """Row, feature and weight of the gapped letter triples of each word. Word starts and ends
+    count as letters. Rows are scaled to length 1, or a little more if triples repeat in a word."""
     framed = [f"\x02{word}\x03\x03" for word in words]
     letters = np.frombuffer("".join(framed).encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
     row = np.repeat(np.arange(len(words)), [len(x) for x in framed])
@@ -58,18 +70,15 @@ def triples(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for number, (first, second) in enumerate(GAPS):
         b, c = 1 + first, 2 + first + second
         inside = np.flatnonzero(row[:-c] == row[c:]) if len(row) > c else np.zeros(0, dtype=int)
-        mixed = (letters[inside] * np.uint64(1_000_003) + letters[inside + b]) * np.uint64(1_000_003) + letters[inside + c]
-        mixed = (mixed * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - 18)
-        entries.append((row[inside] * FEATURES + mixed.astype(np.int64)) * 8 + number)
+        mixed = _feature(letters[inside], letters[inside + b], letters[inside + c])
+        entries.append((row[inside] * FEATURES + mixed) * 8 + number)
     # The gap's number rides along in the last three bits, as plain sorting is fastest.
     entry = np.sort(np.concatenate(entries))
-    key = entry >> 3
+    key, weight = entry >> 3, np.array([DECAY ** sum(gap) for gap in GAPS])[entry & 7]
+    norm = np.sqrt(np.bincount(key // FEATURES, weight ** 2, minlength=len(words)))
     starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
-    weight = np.add.reduceat(np.array([DECAY ** sum(gap) for gap in GAPS])[entry & 7], starts)
     key = key[starts]
-    row = key // FEATURES
-    norm = np.sqrt(np.bincount(row, weight ** 2, minlength=len(words)))
-    return row, key % FEATURES, weight / norm[row]
+    return key // FEATURES, key % FEATURES, np.add.reduceat(weight, starts) / norm[key // FEATURES]
 
 
 def kernel(words: list[str], landmarks: list[str]) -> np.ndarray:
@@ -98,35 +107,68 @@ class ToxicityModel:
     intercept: float
     threshold: float = 0.0
     slope: float = 4.0
-    margins: dict[str, float] = field(default_factory=dict, repr=False, compare=False)
-
-    def __getstate__(self):
-        return self.__dict__ | {"margins": {}}
 
     def word_margins(self, words: list[str]) -> np.ndarray:
         row, feature, weight = triples(words)
         return np.bincount(row, self.weights[feature] * weight, minlength=len(words)) + self.intercept
 
+    def span_margins(self, letters: np.ndarray, ends: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """``word_margins`` of strings that each go from word ``first`` to word ``last`` of one long row of letters.
+
+        The triples of the whole row are weighed once. A string's sum is the difference of two
+        running totals, and the triples with its start or end, which depend on that word alone."""
+        starts, size = np.r_[0, ends[:-1]], ends[last] - np.r_[0, ends[:-1]][first]
+        row = np.r_[letters.astype(np.uint64), np.zeros(5, dtype=np.uint64)]
+        opening, closing = np.full(len(ends), 2, dtype=np.uint64), np.full(len(ends), 3, dtype=np.uint64)
+        total, squares, edge = np.zeros(len(first)), np.zeros(len(first)), np.zeros((2, len(ends)))
+        for gap in GAPS:
+            decay, b, c = DECAY ** sum(gap), 1 + gap[0], 2 + sum(gap)
+            running = np.r_[0, np.cumsum(self.weights[_feature(row[:-c], row[b:len(row) - c + b], row[c:])])]
+            total += decay * (running[np.maximum(ends[last] - c, starts[first])] - running[starts[first]])
+            squares += decay ** 2 * (size + 3 - c)
+            edge[0] += decay * self.weights[_feature(opening, row[starts + b - 1], row[starts + c - 1])]
+            at = np.maximum(ends - c, 0)
+            middle = closing if b == c - 1 else row[at + 1 + b]
+            edge[1] += decay * (self.weights[_feature(row[at], row[at + b], closing)] + self.weights[_feature(row[at + 1], middle, closing)])
+        margins = (total + edge[0][first] + edge[1][last]) / np.sqrt(np.maximum(squares, 1)) + self.intercept
+        # In strings under four letters, triples reach from start to end. There are few such strings.
+        short = np.flatnonzero(size < 4)
+        texts = [letters[i:j].tobytes() for i, j in zip(starts[first[short]].tolist(), ends[last[short]].tolist())]
+        known = list(dict.fromkeys(texts))
+        if known:
+            found = dict(zip(known, self.word_margins([x.decode("utf-32-le") for x in known]).tolist()))
+            margins[short] = [found[x] for x in texts]
+        return margins
+
+    def _term_margins(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """All words; and for each term its text, first and last word, and margin."""
+        found, runs = [words_of(text) for text in texts], [spelled_out(text) for text in texts]
+        words = [word for group in (found, runs) for part in group for word in part]
+        number = np.tile(np.arange(len(texts)), 2)
+        text = np.repeat(number, [len(part) for group in (found, runs) for part in group])
+        plain = sum(map(len, found))
+        pair = np.flatnonzero(text[:max(plain - 1, 0)] == text[1:max(plain, 1)])
+        first, last = np.r_[np.arange(len(words)), pair], np.r_[np.arange(len(words)), pair + 1]
+        if not words:
+            return words, text, first, last, np.zeros(0)
+        letters = np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32)
+        ends = np.cumsum(np.fromiter(map(len, words), dtype=np.int64, count=len(words)))
+        return words, text[first], first, last, self.span_margins(letters, ends, first, last)
+
     def text_margins(self, texts: list[str | None]) -> np.ndarray:
         """Margin of the worst word of each text; that of no word for empty texts."""
-        return self._margins([terms(text) for text in texts])
-
-    def worst_terms(self, texts: list[str | None]) -> list[str]:
-        """The worst word of each text, in small letters and without marks."""
-        found = [terms(text) for text in texts]
-        self._margins(found)
-        return [MARK.sub("", max(words, key=lambda x: (self.margins[x], x), default="")).lower() for words in found]
-
-    def _margins(self, found: list[set[str]]) -> np.ndarray:
-        if new := list(set().union(*found) - self.margins.keys()):
-            if len(self.margins) > 500_000:
-                self.margins.clear()
-                new = list(set().union(*found))
-            words = [MARK.sub("", x).lower() for x in new]
-            for start in range(0, len(new), 5_000):
-                part = slice(start, start + 5_000)
-                self.margins.update(zip(new[part], self.word_margins(words[part]).tolist()))
-        return np.array([max(map(self.margins.__getitem__, words), default=self.intercept) for words in found])
+        _, text, _, _, margins = self._term_margins(texts)
+        worst = np.full(len(texts), -np.inf)
+        np.maximum.at(worst, text, margins)
+        return np.where(np.isinf(worst), self.intercept, worst)
+
+    def worst_term(self, text: str | None) -> str:
+        """The worst word of a text, in small letters and without marks."""
+        words, _, first, last, margins = self._term_margins([text])
+        if not words:
+            return ""
+        worst = int(np.argmax(margins))
+        return "".join(words[first[worst]:last[worst] + 1])
 
     def scores(self, margins: np.ndarray) -> np.ndarray:
         """Scores from 0 to 1, ``TOXIC_SCORE`` at the threshold."""
@@ -188,7 +230,7 @@ def train(texts: DataFrame) -> ToxicityModel:
 
     @F.pandas_udf("array<string>")
     def all_terms(texts: pd.Series) -> pd.Series:
-        return pd.Series([sorted({MARK.sub("", x).lower() for x in terms(text)}) for text in texts])
+        return pd.Series([sorted(terms(text)) for text in texts])
 
     words = rows.select("_id", "toxic", F.explode(all_terms("text")).alias("word")).where("word != ''")
     total = rows.groupBy("toxic").count().collect()
@@ -207,7 +249,7 @@ def train(texts: DataFrame) -> ToxicityModel:
 
     @F.pandas_udf("string")
     def worst(texts: pd.Series) -> pd.Series:
-        return pd.Series([word for text in texts for word in shared.value.worst_terms([text])], dtype=object)
+        return pd.Series([shared.value.worst_term(text) for text in texts], dtype=object)
 
     misleading = {row.word for row in rows.where("toxic = 0").select(worst("text").alias("word")).distinct().collect()} - {""}
     if not misleading <= set(clean):
@@ -241,7 +283,7 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text", score: str
         start = 0
         for end, value in enumerate(values, 1):
             size += len(value or "")
-            if size > 1_000_000 or end == len(values):
+            if size > 200_000 or end == len(values):
                 parts.append(model.text_margins(values[start:end]))
                 start, size = end, 0
         margins = np.concatenate(parts) if parts else np.zeros(0)

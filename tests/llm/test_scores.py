@@ -97,3 +97,13 @@ def test_findings_reach_all_paths_and_the_ledger_saves_scans(spark):
     more = versions.union(spark.createDataFrame([("e", key), ("f", "new")], versions.schema))
     assert secret_scan.scan_versions(more, ledger).count() == 8
     assert spark.read.parquet(ledger).count() == scanned + 1
+
+
+def test_running_totals_equal_single_words():
+    random_ = np.random.default_rng(6)
+    model = toxicity.ToxicityModel(random_.normal(size=toxicity.FEATURES), -0.3)
+    texts = [None, "", "- - -", "x", "ab c", "You i d i o t, you!  a b c d e f g h i j k l m n o p", "hahaha aaaaaaa é_è", "st.up-id nöt ok"]
+    for text, margin in zip(texts, model.text_margins(texts)):
+        words = sorted(toxicity.terms(text))
+        assert np.isclose(margin, max(model.word_margins(words)) if words else model.intercept)
+        assert not words or np.isclose(model.word_margins([model.worst_term(text)])[0], margin)
