@@ -40,9 +40,19 @@ class Memo(dict):
     def __missing__(self, key):
         if (value := self.older.get(key)) is None:
             value = self.compute(key)
+        self.keep(key, value)
+        return value
+
+    def keep(self, key, value) -> None:
+        """Takes in a value computed elsewhere."""
         if len(key) <= self.longest:
             if len(self) >= self.limit // 2:
                 self.older = dict(self)
                 self.clear()
             self[key] = value
+
+    def recent(self, key):
+        """The value of a key, or None if it isn't held. Computes nothing."""
+        if (value := self.get(key)) is None and (value := self.older.get(key)) is not None:
+            self.keep(key, value)
         return value

@@ -10,7 +10,7 @@ slot and one piece of one shard, however many documents there are."""
 from __future__ import annotations
 
 import io
-import zlib
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,13 +23,17 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from silicast.llm.bpe import tokenizer_file
-from silicast.llm.common import documents, fresh_folder, written
+from silicast.llm.common import Memo, documents, fresh_folder, written
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 0
 KEYS_PER_BUCKET = 50_000
 #: Bits for each key still without a slot, at each level of the hash.
 SPARSITY = 2
+#: Rows that a task encodes or reads back at a time.
+ROWS_AT_ONCE = 500
+#: Where byte-level tokenizers always cut: before the last blank in front of a word, and between a letter and a stop.
+CUT = re.compile(r"(?=[ \n\t]\S)|(?<=[A-Za-zÀ-ÖØ-öø-ÿ])(?=[.,;:!?])")
 
 
 def id_type(tokenizer: Tokenizer) -> str:
@@ -46,12 +50,25 @@ def encoder(path: str) -> Tokenizer:
     return tokenizer
 
 
-def encode(text: str | None, tokenizer_path: str, kind: str) -> bytes:
-    """Ids of a whole text, little-endian."""
-    if not text:
-        return b""
-    coded, = encoder(tokenizer_path).encode_batch_fast([text], add_special_tokens=False)
-    return np.array(coded.ids, dtype=kind).tobytes()
+@lru_cache(maxsize=2)
+def _known_pieces(path: str) -> Memo:
+    """Ids of the pieces met lately. ``encode`` fills them in."""
+    return Memo(lambda piece: encode([piece], path, id_type(encoder(path)))[0], limit=250_000)
+
+
+def encode(texts: list[str | None], tokenizer_path: str, kind: str) -> list[bytes]:
+    """Ids of whole texts, little-endian. Most pieces of a text recur, so the tokenizer gets all
+    pieces of ``texts`` that are new in one call."""
+    known = _known_pieces(tokenizer_path)
+    cut = [CUT.split(text) if text else [] for text in texts]
+    found = {piece: known.recent(piece) for piece in set().union(*cut)}
+    new = [piece for piece, ids in found.items() if ids is None]
+    for start in range(0, len(new), 10_000):
+        part = new[start:start + 10_000]
+        for piece, coded in zip(part, encoder(tokenizer_path).encode_batch_fast(part, add_special_tokens=False)):
+            found[piece] = ids = np.array(coded.ids, dtype=kind).tobytes()
+            known.keep(piece, ids)
+    return [b"".join(map(found.__getitem__, pieces)) for pieces in cut]
 
 
 def _slots(low: np.ndarray, high: np.ndarray, level: int, size: int) -> np.ndarray:
@@ -136,13 +153,15 @@ def write_ids(docs: DataFrame, folder: str, tokenizer_path: str, key: str = "doc
         for batch in batches:
             rows = []
             file = file or system.open_output_stream(f"{at}/{name}")
-            for value, content in zip(batch["key"], batch["text"]):
-                copy = copy + 1 if position and value == last else 0
-                last = value
-                ids = encode(content, tokenizer_path, kind_of_id) + end
-                file.write(ids)
-                rows.append((value, copy, context.partitionId(), name, position, len(ids) // width))
-                position += len(ids) // width
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch[start:start + ROWS_AT_ONCE]
+                for value, ids in zip(part["key"], encode(part["text"].tolist(), tokenizer_path, kind_of_id)):
+                    copy = copy + 1 if position and value == last else 0
+                    last = value
+                    file.write(ids + end)
+                    size = len(ids) // width + 1
+                    rows.append((value, copy, context.partitionId(), name, position, size))
+                    position += size
             yield pd.DataFrame(rows, columns=["key", "copy", "number", "shard", "position", "length"])
         if file:
             file.close()
@@ -232,9 +251,11 @@ def read_ids(keys: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             for name, group in batch.groupby("shard"):
                 with system.open_input_file(f"{at}/{name}") as file:
-                    ids = [np.frombuffer(file.read_at(width * n, width * i), dtype=kind_of_id).astype("<u4").tobytes()
-                           for i, n in zip(group["position"], group["length"])]
-                yield group[["key", "copy", "start"]].assign(ids=ids)
+                    for first in range(0, len(group), ROWS_AT_ONCE):
+                        part = group[first:first + ROWS_AT_ONCE]
+                        ids = [np.frombuffer(file.read_at(width * n, width * i), dtype=kind_of_id).astype("<u4").tobytes()
+                               for i, n in zip(part["position"], part["length"])]
+                        yield part[["key", "copy", "start"]].assign(ids=ids)
 
     located = (_hashed(keys, buckets).repartition("bucket").sortWithinPartitions("bucket")
                .mapInPandas(locate, f"key {kind}, copy long, shard string, position long, length long, start long"))
@@ -247,11 +268,6 @@ def document_id_store(spark: SparkSession, data_dir: str) -> DataFrame:
     place, its number of ids and their checksum."""
     folder = fresh_folder(spark, "ids")
     entries = write_ids(documents(spark, data_dir), folder, tokenizer_file(BYTE_TOKENIZER))
-
-    @F.pandas_udf("long")
-    def crc32(ids: pd.Series) -> pd.Series:
-        return ids.map(zlib.crc32).astype("int64")
-
     return read_ids(entries.select("key", "copy"), folder).select(
         F.col("key").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        crc32("ids").alias("ids_crc32"))
+        F.crc32("ids").alias("ids_crc32"))

@@ -56,6 +56,13 @@ def test_stored_ids_come_back_by_key(spark):
     assert os.environ["TOKENIZER_DIR"] in path
 
 
+def test_pieces_encode_like_whole_texts():
+    path = bpe.tokenizer_file(id_store.BYTE_TOKENIZER)
+    texts = [*TEXTS, "a  \n b", "a\x1c b ", "x \x1cy.,  ", "it's. 's.'s  \t\tZ", "é.é ñ!?", "\u3000a\u3000 b  c\x85 d", " ", "\n\na\n b\r\n c"]
+    for text, ids in zip(texts, id_store.encode(texts, path, "<u2")):
+        assert np.frombuffer(ids, "<u2").tolist() == Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids
+
+
 def test_perfect_hash_numbers_every_key_once():
     random = np.random.default_rng(1)
     low, high = random.integers(0, 2 ** 63, (2, 5_000)).astype(np.uint64)
