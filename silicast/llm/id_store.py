@@ -10,6 +10,7 @@ slot and one piece of one shard, however many documents there are."""
 from __future__ import annotations
 
 import io
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -44,6 +45,8 @@ def id_type(tokenizer: Tokenizer) -> str:
 @lru_cache(maxsize=2)
 def encoder(path: str) -> Tokenizer:
     """The tokenizer of a file, for whole texts, loaded once in each Python process."""
+    # A task has one core; threads of the library's own would only take time from other tasks.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
