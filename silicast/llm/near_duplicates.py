@@ -4,9 +4,9 @@ One hash function numbers the shingles; a document's sketch is its k smallest nu
 documents over the similarity must share so many sketch values that they also share one of
 their rarest, so inverted lists are kept for those alone, and texts without rare company drop
 out. Each list first links its documents to the most typical one. Then documents that are
-still in different groups but share a list are compared by their sketches. Every link is
-confirmed on the full shingle sets. So a group of many copies costs about one comparison for
-each copy, not one for each pair."""
+still in different groups but share a list are compared, if counts of their shingles leave
+a link possible. Every link is confirmed on the full shingle sets. So a group of many copies
+costs about one comparison for each copy, not one for each pair."""
 
 from __future__ import annotations
 
@@ -25,6 +25,8 @@ from silicast.llm.shingles import shingle_set
 SKETCH = 64
 #: Standard deviations by which a sketch may understate a similarity.
 MARGIN = 5
+#: Bins of shingles, a power of two, by which most unequal sets are told apart.
+PARITIES = 512
 #: Full shingle sets that a task holds at a time.
 ROWS_AT_ONCE = 1000
 
@@ -63,6 +65,13 @@ def _set_id(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - 2 ** 63
 
 
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    """Whether each of PARITIES bins holds an odd number of these shingles, as bits. Two sets differ
+    in at least as many shingles as these bits."""
+    odd = np.bincount(shingles & (PARITIES - 1), minlength=PARITIES) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets reach the similarity."""
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("_a"))
@@ -72,6 +81,36 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * shared >= percent * (F.size("_a") + F.size("_b") - shared)).select("a", "b"))
 
 
+def _mixed(entries: DataFrame) -> DataFrame:
+    """The entries of those lists that hold more than one component."""
+    mixed = entries.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    return entries.join(mixed.select("value"), "value", "left_semi")
+
+
+def _across(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets, a and b, that share a list but not a component and may reach the similarity.
+
+    Such a pair has only shingles in common that occur in several components. Two sets of n and m
+    shingles need percent / (100 + percent) * (n + m) of these each. A copy that was changed too much
+    to be linked has too few of them for any partner, so it is left out before pairs are made."""
+    inside = entries.select("set_id", "component").distinct()
+    shingles = sets.join(inside, "set_id").select("set_id", "component", F.explode("shingles").alias("shingle"))
+    spread = shingles.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    shared = shingles.join(spread, "shingle", "left_semi").groupBy("set_id").agg(F.count("*").alias("shared"))
+    entries = entries.join(shared, "set_id").where(100 * F.col("shared") >= percent * F.col("n"))
+    least = entries.groupBy("value").agg(F.min("n").alias("least"))
+    smallest = F.greatest(F.col("least"), F.ceil(F.col("n") * percent / 100))
+    entries = entries.join(least, "value").where((100 + percent) * F.col("shared") >= percent * (F.col("n") + smallest)).drop("least")
+    entries = written(_mixed(entries).join(sets.select("set_id", "parities"), "set_id"), "open-lists")
+    a, b = entries.alias("a"), entries.alias("b")
+    differing = F.expr(" + ".join(f"bit_count(a.parities[{i}] ^ b.parities[{i}])" for i in range(PARITIES // 64)))
+    return (a.join(b, (F.col("a.value") == F.col("b.value")) & (F.col("a.component") < F.col("b.component"))
+                   & (100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n"))
+                   & ((100 + percent) * F.least("a.shared", "b.shared") >= percent * (F.col("a.n") + F.col("b.n")))
+                   & ((100 + percent) * differing <= (100 - percent) * (F.col("a.n") + F.col("b.n"))))
+            .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Groups of documents whose shingle sets have a Jaccard similarity of ``percent`` or more,
     directly or through others. Returns for each row the key, n_shingles, component_id (the
@@ -108,26 +147,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, key: str
             for start in range(0, len(batch), ROWS_AT_ONCE):
                 part = batch[start:start + ROWS_AT_ONCE]
                 sets = pd.DataFrame({"set_id": part["set_id"], "shingles": [shingle_set(value, width) for value in part["text"]]})
+                sets["parities"] = [_parities(x) for x in sets["shingles"]]
                 yield sets[sets["shingles"].map(_set_id) == sets["set_id"]]
 
     wanted = lists.join(to_heads.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "set_id", "left_semi").select("key", "set_id")
     full = written(docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(wanted, "key")
-                   .select("set_id", "text").mapInPandas(full_sets, "set_id long, shingles array<long>"), "shingle-sets")
+                   .select("set_id", "text").mapInPandas(full_sets, "set_id long, shingles array<long>, parities array<long>"), "shingle-sets")
     links = written(_confirmed(to_heads, full, percent), "head-links")
     grouped = components(links)
 
-    # Lists that still hold several groups: compare their documents across groups.
     placed = (lists.join(grouped, lists.set_id == grouped.node, "left")
-              .select("set_id", "n_shingles", "sketch", F.coalesce("component", "set_id").alias("component"), F.explode("held.value").alias("value")))
-    mixed = placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("value")
-    placed = placed.join(mixed, "value", "left_semi")
-    a, b = placed.alias("a"), placed.alias("b")
-    alike = F.size(F.array_intersect("a.sketch", "b.sketch"))
-    across = (a.join(b, (F.col("a.value") == F.col("b.value")) & (F.col("a.component") < F.col("b.component"))
-                     & (100 * F.least("a.n_shingles", "b.n_shingles") >= percent * F.greatest("a.n_shingles", "b.n_shingles"))
-                     & (alike >= F.greatest(needed(F.col("a.n_shingles"), percent), needed(F.col("b.n_shingles"), percent))))
-              .where(_estimate(F.col("a.sketch"), F.col("b.sketch")) >= least_overlap(percent / 100)[1] / SKETCH)
-              .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct())
+              .select("set_id", F.col("n_shingles").alias("n"), F.coalesce("component", "set_id").alias("component"), F.explode("held.value").alias("value")))
+    across = _across(written(_mixed(placed), "mixed-lists"), full, percent)
     more = written(_confirmed(across.join(to_heads, ["a", "b"], "left_anti"), full, percent), "cross-links")
     if not more.isEmpty():
         grouped = components(more.union(grouped.select("node", "component")))
@@ -142,12 +173,6 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, key: str
             .withColumn("kept", F.coalesce(F.col(key) == F.col("component_id"), F.lit(True))))
 
 
-def _estimate(a: Column, b: Column) -> Column:
-    """Similarity of two sets: the share of the smallest values of their union that both have."""
-    union = F.slice(F.array_sort(F.array_union(a, b)), 1, SKETCH)
-    return F.size(F.array_intersect(F.array_intersect(a, b), union)) / F.size(union)
-
-
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-equal documents by shingles of three words and a similarity of 85 percent."""
     return near_duplicates(documents(spark, data_dir), width=3, percent=85)
