@@ -5,8 +5,9 @@ documents over the similarity must share so many sketch values that they also sh
 their rarest, so inverted lists are kept for those alone, and texts without rare company drop
 out. Each list first links its documents to the most typical one. Then documents that are
 still in different groups but share a list are compared, if counts of their shingles leave
-a link possible. Every link is confirmed on the full shingle sets. So a group of many copies
-costs about one comparison for each copy, not one for each pair."""
+a link possible: first with a few of the list, then those still apart with more and more of it,
+until all are. Every link is confirmed on the full shingle sets. So a group of many copies
+costs a few comparisons for each copy, not one for each pair."""
 
 from __future__ import annotations
 
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from silicast.llm.common import documents, written
@@ -29,6 +30,8 @@ MARGIN = 5
 PARITIES = 512
 #: Full shingle sets that a task holds at a time.
 ROWS_AT_ONCE = 1000
+#: Sets of a list with which its other ones are compared first, and the factor by which they grow.
+FIRST_HEADS, MORE_HEADS = 4, 64
 
 
 def least_overlap(similarity: float) -> tuple[int, int]:
@@ -87,8 +90,9 @@ def _mixed(entries: DataFrame) -> DataFrame:
     return entries.join(mixed.select("value"), "value", "left_semi")
 
 
-def _across(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets, a and b, that share a list but not a component and may reach the similarity.
+def _across(entries: DataFrame, sets: DataFrame, percent: int, heads: int | None = None) -> DataFrame:
+    """Pairs of sets, a and b, that share a list but not a component and may reach the similarity. With
+    ``heads``, only those in which one is among so many of the list that share most with other components.
 
     Such a pair has only shingles in common that occur in several components. Two sets of n and m
     shingles need percent / (100 + percent) * (n + m) of these each. A copy that was changed too much
@@ -101,14 +105,15 @@ def _across(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     least = entries.groupBy("value").agg(F.min("n").alias("least"))
     smallest = F.greatest(F.col("least"), F.ceil(F.col("n") * percent / 100))
     entries = entries.join(least, "value").where((100 + percent) * F.col("shared") >= percent * (F.col("n") + smallest)).drop("least")
-    entries = written(_mixed(entries).join(sets.select("set_id", "parities"), "set_id"), "open-lists")
-    a, b = entries.alias("a"), entries.alias("b")
+    place = F.row_number().over(Window.partitionBy("value").orderBy(F.desc("shared"), "set_id"))
+    entries = written(_mixed(entries).withColumn("place", place).join(sets.select("set_id", "parities"), "set_id"), "open-lists")
+    a, b = (entries if heads is None else entries.where(F.col("place") <= heads)).alias("a"), entries.alias("b")
     differing = F.expr(" + ".join(f"bit_count(a.parities[{i}] ^ b.parities[{i}])" for i in range(PARITIES // 64)))
-    return (a.join(b, (F.col("a.value") == F.col("b.value")) & (F.col("a.component") < F.col("b.component"))
+    return (a.join(b, (F.col("a.value") == F.col("b.value")) & (F.col("a.component") != F.col("b.component")) & (F.col("a.place") < F.col("b.place"))
                    & (100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n"))
                    & ((100 + percent) * F.least("a.shared", "b.shared") >= percent * (F.col("a.n") + F.col("b.n")))
                    & ((100 + percent) * differing <= (100 - percent) * (F.col("a.n") + F.col("b.n"))))
-            .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct())
+            .select(F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -156,12 +161,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, key: str
     links = written(_confirmed(to_heads, full, percent), "head-links")
     grouped = components(links)
 
-    placed = (lists.join(grouped, lists.set_id == grouped.node, "left")
-              .select("set_id", F.col("n_shingles").alias("n"), F.coalesce("component", "set_id").alias("component"), F.explode("held.value").alias("value")))
-    across = _across(written(_mixed(placed), "mixed-lists"), full, percent)
-    more = written(_confirmed(across.join(to_heads, ["a", "b"], "left_anti"), full, percent), "cross-links")
-    if not more.isEmpty():
-        grouped = components(more.union(grouped.select("node", "component")))
+    heads = FIRST_HEADS
+    while True:
+        placed = (lists.join(grouped, lists.set_id == grouped.node, "left")
+                  .select("set_id", F.col("n_shingles").alias("n"), F.coalesce("component", "set_id").alias("component"), F.explode("held.value").alias("value")))
+        mixed = written(_mixed(placed), "mixed-lists")
+        more = written(_confirmed(_across(mixed, full, percent, heads), full, percent), "cross-links")
+        if not more.isEmpty():
+            grouped = components(more.union(grouped.select("node", "component")))
+        if mixed.groupBy("value").count().where(F.col("count") > heads).isEmpty():
+            break
+        heads *= MORE_HEADS
 
     member = (rows.where("n_shingles > 0 AND key IS NOT NULL").join(grouped, F.col("set_id") == F.col("node"), "left")
               .select("set_id", F.coalesce("component", "set_id").alias("component"), "key"))

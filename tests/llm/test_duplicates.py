@@ -56,6 +56,19 @@ def test_copies_changed_too_much_are_not_compared_pair_by_pair(spark):
     assert [tuple(row) for row in near_duplicates._across(lists, full, 85).collect()] == [(60, 61)]
 
 
+def test_alike_sets_found_apart_are_compared_with_a_few_of_them(spark):
+    """60 sets that are all alike, but in different groups, make 4 pairs each at most and not 59."""
+    rng = np.random.default_rng(3)
+    common = rng.integers(-2 ** 62, 2 ** 62, 98)
+    sets = [np.concatenate([common, rng.integers(-2 ** 62, 2 ** 62, 2)]) for _ in range(60)]
+    full = spark.createDataFrame([(i, x.tolist(), near_duplicates._parities(x).tolist()) for i, x in enumerate(sets)],
+                                 "set_id long, shingles array<long>, parities array<long>")
+    lists = spark.createDataFrame([(i, 100, i, 7) for i in range(len(sets))], "set_id long, n int, component long, value long")
+    pairs = [tuple(row) for row in near_duplicates._across(lists, full, 85, heads=4).collect()]
+    assert len(pairs) == 59 + 58 + 57 + 56 and {i for pair in pairs for i in pair} == set(range(60))
+    assert near_duplicates._across(lists, full, 85).count() == 60 * 59 // 2
+
+
 def test_repeated_lines_go_and_the_first_stays(spark):
     line = "This line is long enough to be compared with the others."
     docs = [(1, f"{line}\nshort\nOwn line of the first document, also long enough."), (2, f"short\n{line}\n{line.replace('long', 'lung')}"),
