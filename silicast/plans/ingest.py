@@ -87,17 +87,25 @@ def streaming_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- streaming hourly and feature tables -------------------------------------
 
+def by_arrival_day(raw: DataFrame, path: str) -> list:
+    """Writes readings to a folder for each day of arrival, in one pass, and returns the days in order.
+    A day is one file, unless Spark splits it for its size."""
+    raw.where("ingested_at IS NOT NULL").withColumn("arrival_day", F.to_date("ingested_at")).hint("rebalance", "arrival_day") \
+        .write.partitionBy("arrival_day").parquet(path)
+    days = raw.sparkSession.read.parquet(path).select(F.col("arrival_day").cast("string")).distinct()
+    return sorted(r[0] for r in days.collect())
+
+
 def _stream_twice(spark, data_dir, run, feature_store=None):
     """Replays readings by arrival day; processes the first half, stops, then
-    resumes from the checkpoint for the rest."""
+    resumes from the checkpoint for the rest. Each day is read from its own folder."""
     raw = read_table(spark, data_dir, "readings")
     landing = f"{run}/landing"
     hourly_store, ck = f"{run}/hourly", f"{run}/checkpoint"
-    b = raw.withColumn("_day", F.to_date("ingested_at"))
-    days = [r[0] for r in b.select("_day").distinct().orderBy("_day").collect()]
+    days = by_arrival_day(raw, f"{run}/arrivals")
     half = max(1, len(days) // 2)
     for i, d in enumerate(days):
-        b.where(F.col("_day") == d).drop("_day").write.mode("overwrite").parquet(f"{landing}/arrival={i:06d}")
+        spark.read.schema(raw.schema).parquet(f"{run}/arrivals/arrival_day={d}").write.mode("overwrite").parquet(f"{landing}/arrival={i:06d}")
         if i == half - 1:
             streaming.run_hourly_stream(spark, f"{landing}/*", raw.schema, hourly_store, ck, SPEC, feature_store)
     streaming.run_hourly_stream(spark, f"{landing}/*", raw.schema, hourly_store, ck, SPEC, feature_store)

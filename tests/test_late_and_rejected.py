@@ -103,3 +103,15 @@ def test_rejected_inputs_keep_reasons_and_content_once(spark, tmp_path, monkeypa
     assert quarantine.read(spark).count() == 6
     kept = quarantine.read(spark).where("source = 'history_requests' AND item = '8'").first()
     assert kept.content.index('"seq":1') < kept.content.index('"seq":2')
+
+
+def test_readings_of_a_day_arrive_in_one_file(spark):
+    """However many parts the table has. A stream makes a batch of each file."""
+    from silicast.plans.ingest import by_arrival_day
+    raw = spark.range(0, 600, 1, 12).selectExpr(
+        "id", "TIMESTAMP_NTZ '2024-03-01 12:00:00' + make_interval(0, 0, 0, CAST(id % 3 AS INT)) AS ingested_at")
+    path = spark.conf.get("spark.checkpoint.dir") + f"/arrivals-{uuid4().hex}"
+    assert by_arrival_day(raw, path) == ["2024-03-01", "2024-03-02", "2024-03-03"]
+    found = spark.read.parquet(path)
+    assert len(found.inputFiles()) == 3
+    assert sorted(r.id for r in found.where("arrival_day = '2024-03-02'").collect()) == list(range(1, 600, 3))
