@@ -7,6 +7,10 @@ streaming aggregates in update mode, and upserts each batch's changed hours
 into a versioned store: every batch writes its changed rows under its own
 ``version=`` folder (rewriting that folder if the batch is replayed after a
 restart), and readers take the newest version per key (merge on read).
+
+A batch takes the waiting files up to a volume, not a number of files: each batch
+has a fixed cost (it commits the state of every partition), which a backlog of many
+small files would pay over and over.
 """
 
 from __future__ import annotations
@@ -21,24 +25,30 @@ from ..operators.rollup import rollup_aggregates
 from ..sources import store
 from ..spec import DEFAULT_SPEC, SeriesSpec
 
+#: Bytes of files that one batch takes (at least one file).
+BATCH_BYTES = 256 << 20
+
 
-def latest_versions(spark: SparkSession, path: str, keys: list[str]) -> DataFrame | None:
-    """Current view of a versioned store: the newest version of each key."""
+def latest_versions(spark: SparkSession, path: str, keys: list[str], only: DataFrame | None = None) -> DataFrame | None:
+    """Current view of a versioned store: the newest version of each key, or of the keys in ``only``."""
     if not store.path_exists(spark, path):
         return None
     df = spark.read.parquet(path)
+    if only is not None:
+        df = df.join(only, keys, "left_semi")
     w = Window.partitionBy(*keys).orderBy(F.col("version").desc())
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "version")
 
 
 def _write_version(df: DataFrame, path: str, version: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/version={version}")
+    files = df.sparkSession.sparkContext.defaultParallelism
+    df.coalesce(files).write.mode("overwrite").parquet(f"{path}/version={version}")
 
 
 def hourly_stream(spark: SparkSession, landing: str, schema: T.StructType, spec: SeriesSpec = DEFAULT_SPEC,
-                  files_per_trigger: int = 1) -> DataFrame:
+                  batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Streaming wide hourly statistics of the readings landing in ``landing``."""
-    raw = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
+    raw = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(landing)
     measures = set(spec.measures)
     clean = raw.select([nan_to_null(c).alias(c) if c in measures else F.col(c) for c in raw.columns])
     clean = clean.withColumn("slot", slot_of(spec.time, spec.step_seconds)).dropDuplicates(raw.columns + ["slot"])
@@ -47,7 +57,7 @@ def hourly_stream(spark: SparkSession, landing: str, schema: T.StructType, spec:
 
 
 def run_hourly_stream(spark: SparkSession, landing: str, schema: T.StructType, hourly_store: str, checkpoint: str,
-                      spec: SeriesSpec = DEFAULT_SPEC, feature_store: str | None = None) -> None:
+                      spec: SeriesSpec = DEFAULT_SPEC, feature_store: str | None = None, batch_bytes: int = BATCH_BYTES) -> None:
     """Processes everything in ``landing`` and stops; rerun to resume from the checkpoint."""
     keys = list(spec.keys)
     step = spec.step_seconds
@@ -63,7 +73,7 @@ def run_hourly_stream(spark: SparkSession, landing: str, schema: T.StructType, h
             refresh_features(spark, changed, hourly_store, feature_store, epoch, spec)
         changed.unpersist()
 
-    q = (hourly_stream(spark, landing, schema, spec).writeStream.outputMode("update").foreachBatch(upsert)
+    q = (hourly_stream(spark, landing, schema, spec, batch_bytes).writeStream.outputMode("update").foreachBatch(upsert)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
@@ -73,14 +83,14 @@ def refresh_features(spark: SparkSession, changed: DataFrame, hourly_store: str,
     """Recomputes the core features of the changed hours and of the ``follow``
     hours after each, from the current hourly table, and upserts them."""
     keys = list(spec.keys)
-    hourly = latest_versions(spark, hourly_store, [*keys, "slot"])
     lookback = max(max(spec.rolling_windows), max(spec.sensor_lags), max(spec.target_lags))
-    touched = changed.select(*keys, "slot").withColumn("_d", F.explode(F.sequence(F.lit(0), F.lit(follow)))) \
-        .select(*keys, (F.col("slot") + F.col("_d")).alias("slot")).distinct()
-    span = changed.groupBy(*keys).agg((F.min("slot") - lookback).alias("_lo"), (F.max("slot") + follow).alias("_hi"))
-    window = hourly.join(span, keys).where((F.col("slot") >= F.col("_lo")) & (F.col("slot") <= F.col("_hi"))) \
-        .drop("_lo", "_hi")
-    feats = add_features(window, spec, keys, core_only=True).join(touched, [*keys, "slot"])
+
+    def around(before: int) -> DataFrame:
+        """Hours from ``before`` ahead of a changed one to ``follow`` after it."""
+        return changed.select(*keys, F.explode(F.sequence(F.col("slot") - before, F.col("slot") + follow)).alias("slot")).distinct()
+
+    window = latest_versions(spark, hourly_store, [*keys, "slot"], only=around(lookback))
+    feats = add_features(window, spec, keys, core_only=True).join(around(0), [*keys, "slot"])
     names = core_names(spec)
     _write_version(feats.select(*keys, "hour", "slot", *names), feature_store, epoch)
 

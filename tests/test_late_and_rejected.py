@@ -106,7 +106,7 @@ def test_rejected_inputs_keep_reasons_and_content_once(spark, tmp_path, monkeypa
 
 
 def test_readings_of_a_day_arrive_in_one_file(spark):
-    """However many parts the table has. A stream makes a batch of each file."""
+    """However many parts the table has, so that a stream has few files to list and open."""
     from silicast.plans.ingest import by_arrival_day
     raw = spark.range(0, 600, 1, 12).selectExpr(
         "id", "TIMESTAMP_NTZ '2024-03-01 12:00:00' + make_interval(0, 0, 0, CAST(id % 3 AS INT)) AS ingested_at")
