@@ -31,6 +31,20 @@ def test_a_tree_makes_the_best_first_split():
     assert error(codes[:, tree.feature[0]] <= tree.cut[0]) == pytest.approx(lowest)
 
 
+def test_a_tree_of_few_features_splits_on_the_best_of_them():
+    x, change = _signal(2, 80)
+    codes = sm.binned(x, sm.cut_points(x))
+    error = lambda left: sum(((change[side] - change[side].mean()) ** 2).sum() for side in (left, ~left))
+    for seed in range(8):
+        allowed = np.flatnonzero(np.random.default_rng(seed).random(3) < 0.5)
+        tree = sm.grow(codes, change, SETTINGS | {"max_depth": 1.0, "feature_fraction": 0.5}, np.random.default_rng(seed))
+        splits = [codes[:, f] <= cut for f in allowed for cut in range(codes.max())]
+        errors = [error(left) for left in splits if 5 <= left.sum() <= len(change) - 5]
+        assert (tree.feature[0] in allowed) if errors else tree.feature[0] == -1
+        if errors:
+            assert error(codes[:, tree.feature[0]] <= tree.cut[0]) == pytest.approx(min(errors))
+
+
 def test_chosen_round_is_the_minimum_of_a_long_curve():
     for seed in range(4):
         x, change = _signal(seed, 400)
